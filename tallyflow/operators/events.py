@@ -22,7 +22,10 @@ def with_parse(df: DataFrame, line: str = "line") -> DataFrame:
     number through the parse.
     """
     parts = "__pieces"
-    staged = df.withColumn(parts, scorelog.pieces(F.col(line)))
+    # The pieces come out of a one-element explode: a generator is a barrier to filter
+    # pushdown, so a later filter on ``reason`` cannot inline the split into itself and
+    # the line is split once instead of once per use (about twice as fast).
+    staged = df.select("*", F.explode(F.array(scorelog.pieces(F.col(line)))).alias(parts))
     cols = scorelog.parsed_columns(F.col(parts))
     return staged.select(*df.columns, *[c.alias(n) for n, c in cols.items()])
 

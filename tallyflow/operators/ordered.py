@@ -52,8 +52,11 @@ def exclusive_running_max(df: DataFrame, order: Sequence[str], value: str,
                 carried = max(carried, int(run[-1]))
             yield pdf.assign(_local=pd.arrays.IntegerArray(prev, mask))
 
-    local = ranged.mapInPandas(running, schema)
-    summary = ranged.groupBy("_part").agg(F.max(value).alias("_part_max"))
+    # Range bounds are sampled per exchange; checkpointing the numbered rows to the shared
+    # folder lets the rows and the summary read one materialised copy, so they agree on
+    # partition numbers even if a stage is recomputed.
+    local = ranged.mapInPandas(running, schema).checkpoint(eager=True)
+    summary = local.groupBy("_part").agg(F.max(value).alias("_part_max"))
     before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     summary = summary.select("_part", F.max("_part_max").over(before).alias("_earlier"))
     joined = local.join(F.broadcast(summary), "_part", "left")
