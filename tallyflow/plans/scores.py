@@ -122,13 +122,17 @@ def window_labels(spark: SparkSession, tables_dir: str, tz: str = "UTC",
     return labelled.select("window_start", "window_end", "team", "total_score")
 
 
+def team_total_spec() -> list:
+    """Field spec of team totals for a table sink: (name, type DDL, value) in column order."""
+    return [("team", "STRING", F.col("team")),
+            ("total_score", "BIGINT", F.col("total_score")),
+            ("window_start", "STRING", F.col("window_start"))]
+
+
 def build_typed_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Hourly team totals shaped by a (name, type, value) field spec for a table sink."""
     totals = windows.label_windows(hourly_team_totals(timed_events(spark, tables_dir)))
-    spec = [("team", "STRING", F.col("team")),
-            ("total_score", "BIGINT", F.col("total_score")),
-            ("window_start", "STRING", F.col("window_start"))]
-    return typed_rows(totals, spec)
+    return typed_rows(totals, team_total_spec())
 
 
 # --- ranking and distinct users ----------------------------------------------------------
