@@ -46,14 +46,11 @@ def team_window_revisions(events: DataFrame, minutes: int = 60,
     bound, and rows of windows that ended at or before it are dropped.
     """
     width = minutes * MINUTE_MS
-    timed = events
-    if lateness_minutes is not None:
-        timed = timed.withWatermark("event_time", f"{int(lateness_minutes)} minutes")
-    keyed = timed.select(window_start_millis(F.col("ts_ms"), width).alias("window_start_ms"),
-                         "team", F.col("score").cast("bigint").alias("total_score"))
+    keyed = events.select(window_start_millis(F.col("ts_ms"), width).alias("window_start_ms"),
+                          "team", F.col("score").cast("bigint").alias("total_score"), "event_time")
+    lateness = None if lateness_minutes is None else f"{int(lateness_minutes)} minutes"
     revs = running_totals(keyed, ["window_start_ms", "team"], ["total_score"],
-                          window_start_ms="window_start_ms", window_ms=width,
-                          drop_closed_windows=lateness_minutes is not None)
+                          window_start_ms="window_start_ms", window_ms=width, lateness=lateness)
     return revs.select(F.timestamp_millis("window_start_ms").alias("window_start"),
                        F.timestamp_millis(F.col("window_start_ms") + F.lit(width)).alias("window_end"),
                        "team", "total_score", "events", "revision", "batch_id")

@@ -40,10 +40,10 @@ def text_file_stream(spark: SparkSession, path: str, max_files_per_trigger: int
     at LF, CR or CRLF inside the micro-batch, so line numbers are exact; a final line
     break does not start an extra empty line. Intended for log files of bounded size.
     """
-    reader = spark.readStream.option("wholetext", "true")
+    reader = spark.readStream
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    files = reader.text(path).select(F.col("_metadata.file_path").alias("source_file"),
+    files = reader.text(path, wholetext=True).select(F.col("_metadata.file_path").alias("source_file"),
                                      F.col("value").alias("text"))
     parts = F.split(F.col("text"), LINE_BREAK)
     ends_with_break = F.col("text").rlike(r"(\r\n|\r|\n)\z")

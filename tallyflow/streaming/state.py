@@ -21,40 +21,56 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 
-def precombine(df: DataFrame, keys: Sequence[str], sums: Sequence[str], count_as: str) -> DataFrame:
-    """Per input partition: sum of each ``sums`` column and row count per key (stateless)."""
+def precombine(df: DataFrame, keys: Sequence[str], sums: Sequence[str], count_as: str,
+               latest: str | None = None) -> DataFrame:
+    """Per input partition: sum of each ``sums`` column and row count per key (stateless).
+
+    With ``latest``, also the largest value of that timestamp column per key, so a
+    watermark can be declared after the combine with the same value as on the raw rows.
+    """
     keys, sums = list(keys), list(sums)
     fields = [df.schema[k] for k in keys] + [T.StructField(s, T.LongType()) for s in sums] \
         + [T.StructField(count_as, T.LongType())]
+    if latest:
+        fields.append(T.StructField(latest, T.TimestampType()))
     schema = T.StructType(fields)
+    rules = {**{c: "sum" for c in sums + [count_as]}, **({latest: "max"} if latest else {})}
 
     def combine(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         parts = []
         for pdf in batches:
             if len(pdf):
                 g = pdf.assign(**{count_as: 1}).groupby(keys, dropna=False, sort=False)
-                parts.append(g[sums + [count_as]].sum().reset_index())
+                parts.append(g.agg(rules).reset_index())
         if parts:
             both = pd.concat(parts, ignore_index=True)
-            yield both.groupby(keys, dropna=False, sort=False)[sums + [count_as]].sum().reset_index()
+            yield both.groupby(keys, dropna=False, sort=False).agg(rules).reset_index()
 
-    return df.select(*keys, *sums).mapInPandas(combine, schema)
+    cols = [*keys, *sums] + ([latest] if latest else [])
+    return df.select(*cols).mapInPandas(combine, schema)
 
 
 def running_totals(df: DataFrame, keys: Sequence[str], sums: Sequence[str], count_as: str = "events",
                    window_start_ms: str | None = None, window_ms: int | None = None,
-                   drop_closed_windows: bool = False, idle_timeout: str = "1 hour") -> DataFrame:
+                   lateness: str | None = None, event_time: str = "event_time") -> DataFrame:
     """Append-mode stream of revisions ``*keys, *sums, count_as, revision, batch_id``.
 
-    With ``drop_closed_windows`` (needs a watermark upstream and a window key given by
-    ``window_start_ms`` / ``window_ms``), rows of a window whose end is at or before the
-    current watermark are dropped, and the state of such windows is removed after
-    ``idle_timeout`` of processing time without new rows, so state stays bounded.
+    With ``lateness`` (a delay such as ``"120 minutes"``; needs the ``event_time`` column
+    and a window key given by ``window_start_ms`` / ``window_ms``) the watermark is the
+    largest event time seen minus the delay; rows of a window whose end is at or before
+    the current watermark are dropped, and a closed window's state is removed when rows
+    for it arrive. No timeout is used: a processing-time timeout would keep scheduling
+    empty batches, so a stream run to the end of its input would never stop. State
+    therefore holds one small row per (window, key) seen, which grows with the time span
+    times the number of keys, not with the number of events.
     """
     keys, sums = list(keys), list(sums)
+    drop_closed_windows = lateness is not None
     if drop_closed_windows and (window_start_ms is None or window_ms is None):
         raise ValueError("dropping closed windows needs window_start_ms and window_ms")
-    combined = precombine(df, keys, sums, count_as)
+    combined = precombine(df, keys, sums, count_as, event_time if drop_closed_windows else None)
+    if drop_closed_windows:
+        combined = combined.withWatermark(event_time, lateness)
     key_fields = [combined.schema[k] for k in keys]
     out_schema = T.StructType(key_fields + [T.StructField(s, T.LongType()) for s in sums]
                               + [T.StructField(count_as, T.LongType()),
@@ -74,12 +90,6 @@ def running_totals(df: DataFrame, keys: Sequence[str], sums: Sequence[str], coun
         if drop_closed_windows:
             end = int(key[start_pos]) + int(window_ms)
             closed = end <= state.getCurrentWatermarkMs()
-        if state.hasTimedOut:
-            if closed:
-                state.remove()
-            else:
-                state.setTimeoutDuration(idle_timeout)
-            return
         add = [0] * len(value_cols)
         for pdf in pdfs:
             for i, c in enumerate(value_cols):
@@ -91,8 +101,6 @@ def running_totals(df: DataFrame, keys: Sequence[str], sums: Sequence[str], coun
         prev = list(state.get) if state.exists else [0] * (len(value_cols) + 1)
         new = [prev[i] + add[i] for i in range(len(value_cols))] + [prev[-1] + 1]
         state.update(tuple(new))
-        if drop_closed_windows:
-            state.setTimeoutDuration(idle_timeout)
         prop = TaskContext.get().getLocalProperty("streaming.sql.batchId")
         row = {n: [k] for n, k in zip(names, key)}
         row.update({c: [v] for c, v in zip(value_cols, new[:-1])})
@@ -100,6 +108,5 @@ def running_totals(df: DataFrame, keys: Sequence[str], sums: Sequence[str], coun
         row["batch_id"] = [int(prop) if prop is not None else None]
         yield pd.DataFrame(row)
 
-    timeout = GroupStateTimeout.ProcessingTimeTimeout if drop_closed_windows else GroupStateTimeout.NoTimeout
     return combined.groupBy(*keys).applyInPandasWithState(update, out_schema, state_schema,
-                                                          "append", timeout)
+                                                          "append", GroupStateTimeout.NoTimeout)
