@@ -75,8 +75,13 @@ def write_window_folders(df: DataFrame, path: str, files_per_window: int | None
     out = df.select(*[F.col(c).cast("string").alias(c) for c in WINDOW_COLUMNS],
                     F.col(line).cast("string").alias("value"))
     if files_per_window is not None:
+        # An explicit partition count: adaptive execution would otherwise merge a small
+        # shuffle into one task that writes every window's files one after another.
         shard = F.pmod(F.xxhash64("value"), F.lit(files_per_window))
-        out = out.repartition(*WINDOW_COLUMNS, shard)
+        spark = df.sparkSession
+        n = max(int(spark.conf.get("spark.sql.shuffle.partitions")),
+                spark.sparkContext.defaultParallelism)
+        out = out.repartition(n, *WINDOW_COLUMNS, shard)
     mode = "overwrite" if overwrite else "errorifexists"
     out.write.mode(mode).partitionBy(*WINDOW_COLUMNS).text(path)
 
