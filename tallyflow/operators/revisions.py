@@ -13,18 +13,18 @@ def latest_revisions(revisions: DataFrame, keys: Sequence[str], order: str = "ba
                      count_as: str | None = "revisions") -> DataFrame:
     """The revision with the largest ``order`` per key; never a sum of revisions.
 
-    Rows repeated by a retried batch are identical, so taking the max struct is safe and
-    the distinct count of ``order`` values counts each batch once. One shuffle on the keys.
+    Rows repeated by a retried batch are identical, so taking the values at the largest
+    ``order`` is safe, and the distinct count of ``order`` values counts each batch once.
+    Rows are hash-partitioned on the key once; both aggregation steps of the distinct
+    count then run inside those partitions without another shuffle. A key holds one row
+    per revision, so no partition receives more than a key's revisions.
     """
-    latest = F.max(F.struct(F.col(order), *[F.col(v) for v in values])).alias("_latest")
-    aggs = [latest]
+    aggs = [F.max_by(F.col(v), F.col(order)).alias(v) for v in values]
+    aggs.append(F.max(order).alias(order))
     if count_as:
         aggs.append(F.countDistinct(order).alias(count_as))
-    out = revisions.groupBy(*keys).agg(*aggs)
-    cols = [*keys, *[F.col(f"_latest.{v}").alias(v) for v in values],
-            F.col(f"_latest.{order}").alias(order)]
-    if count_as:
-        cols.append(count_as)
+    out = revisions.repartition(*keys).groupBy(*keys).agg(*aggs)
+    cols = [*keys, *values, order] + ([count_as] if count_as else [])
     return out.select(*cols)
 
 

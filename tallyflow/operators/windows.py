@@ -27,12 +27,27 @@ def flatten_window(df: DataFrame, window: str = "window") -> DataFrame:
     )
 
 
+def window_start(time_col: str, minutes: int) -> Column:
+    """Start of the epoch-aligned window of ``minutes`` holding the timestamp ``time_col``."""
+    if minutes <= 0:
+        raise ValueError("window width must be positive")
+    width_us = int(minutes) * 60_000_000
+    us = F.unix_micros(F.col(time_col))
+    return F.timestamp_micros(us - F.pmod(us, F.lit(width_us)))
+
+
 def windowed_sum(events: DataFrame, key: str, minutes: int = 60,
                  time_col: str = "event_time", extra: Sequence[Column] = ()) -> DataFrame:
-    """Score total per window and key: ``window_start, window_end, key, total_score, ...``."""
-    agg = events.groupBy(window_of(time_col, minutes), key).agg(
+    """Score total per window and key: ``window_start, window_end, key, total_score, ...``.
+
+    Batch form: the window start is a plain grouping column, so results are partitioned
+    on ``(window_start, key)`` and a later join or rank on those columns reuses it.
+    Streaming queries that need watermark-closed windows use ``window_of`` instead.
+    """
+    agg = events.groupBy(window_start(time_col, minutes).alias("window_start"), key).agg(
         F.sum(F.col("score").cast("bigint")).alias("total_score"), *extra)
-    return flatten_window(agg)
+    end = (F.col("window_start") + F.expr(f"INTERVAL {int(minutes)} MINUTES")).alias("window_end")
+    return agg.select("window_start", end, *[c for c in agg.columns if c != "window_start"])
 
 
 def label_windows(df: DataFrame, tz: str = "UTC", pattern: str = LABEL_PATTERN,

@@ -23,10 +23,10 @@ def message_events(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One in-range event per distinct message: ``message_id, publish_time, user, team, score, ts_ms``.
 
     Copies are identical, so parsing and filtering before the dedup shuffle is safe and
-    shrinks it.
+    shrinks it, and dropping identical rows is the same as keeping one row per id.
     """
     parsed = ev.in_time_range(msg.parse_messages(score_messages(spark, tables_dir)))
-    return msg.distinct_messages(parsed)
+    return parsed.distinct()
 
 
 def duplicate_message_report(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -55,7 +55,9 @@ def format_labelled_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
 def latest_team_revisions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Latest revision per team and window of the leaderboard results table."""
     revs = read_table(spark, tables_dir, "team_score_revisions")
-    out = revisions.latest_revisions(revs, ["team", "window_start"])
+    # Keys in the order the window totals are grouped by, so a merge with fresh totals
+    # joins co-partitioned inputs without another shuffle.
+    out = revisions.latest_revisions(revs, ["window_start", "team"])
     return out.select("team", "window_start", "total_score", "batch_id", "written_at", "revisions")
 
 
@@ -69,7 +71,8 @@ def merged_team_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The results table's latest totals with fresh message totals merged in by key."""
     existing = latest_team_revisions(spark, tables_dir).select("team", "window_start", "total_score")
     fresh = message_team_totals(spark, tables_dir)
-    return revisions.merge_by_key(existing, fresh, ["team", "window_start"], ["total_score"])
+    return revisions.merge_by_key(existing, fresh, ["window_start", "team"], ["total_score"]) \
+        .select("team", "window_start", "total_score")
 
 
 def team_totals_upsert(spark: SparkSession, tables_dir: str, table: str | None = None,
@@ -86,7 +89,7 @@ def team_totals_upsert(spark: SparkSession, tables_dir: str, table: str | None =
     fresh = message_team_totals(spark, tables_dir)
     for version in ("1", "2"):
         current = spark.table(table)
-        merged = revisions.merge_by_key(current, fresh, ["team", "window_start"], ["total_score"])
+        merged = revisions.merge_by_key(current, fresh, ["window_start", "team"], ["total_score"])
         replace_table_contents(merged, table, base, version)
     return spark.table(table).select("team", "window_start", "total_score")
 
