@@ -172,6 +172,44 @@ def approx_team_score_quantiles(spark: SparkSession, tables_dir: str,
                                    by=["team"], accuracy=accuracy, names=["p50", "p90"])
 
 
+# --- log hygiene -------------------------------------------------------------------------
+
+def team_switch_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Users seen on more than one team: per (user, team) their events and first and last
+    event time. Per-(user, team) rows are combined map-side, and the team count per user
+    is a second aggregate over those few rows, joined back on the user."""
+    per_team = timed_events(spark, tables_dir).groupBy("user", "team").agg(
+        F.count(F.lit(1)).alias("events"), F.min("event_time").alias("first_seen"),
+        F.max("event_time").alias("last_seen"))
+    switchers = per_team.groupBy("user").agg(F.count(F.lit(1)).alias("teams")) \
+        .where(F.col("teams") > 1)
+    return per_team.join(switchers, "user").select("user", "teams", "team", "events",
+                                                    "first_seen", "last_seen")
+
+
+def retry_copy_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Log files whose lines exactly repeat another file's (re-uploaded copies).
+
+    Each file gets an order-insensitive fingerprint of its numbered lines (line count and
+    the sums of two independent 64-bit hashes of line number and text); files sharing a
+    fingerprint form a copy group. One row per file of a group with more than one file:
+    ``source_file, lines, copy_group, files_in_group``. No pairs are formed, so a large
+    group costs one row per file.
+    """
+    lines = score_lines(spark, tables_dir)
+    h1 = F.xxhash64("line_no", "line")
+    h2 = F.hash("line", "line_no").cast("bigint")
+    per_file = lines.groupBy("source_file").agg(
+        F.count(F.lit(1)).alias("lines"),
+        F.sum(h1.cast("decimal(38,0)")).alias("_h1"), F.sum(h2).alias("_h2"))
+    fp = F.sha2(F.concat_ws(":", "lines", "_h1", "_h2"), 256)
+    per_file = per_file.select("source_file", "lines", fp.alias("copy_group"))
+    groups = per_file.groupBy("copy_group").agg(F.count(F.lit(1)).alias("files_in_group")) \
+        .where(F.col("files_in_group") > 1)
+    return per_file.join(groups, "copy_group").select("source_file", "lines", "copy_group",
+                                                      "files_in_group")
+
+
 # --- independent statements of the results, in DuckDB SQL -------------------------------
 
 # Parsed score log lines: pieces split on commas after dropping trailing commas, trimmed
@@ -275,3 +313,10 @@ HOURLY_ACTIVE_USERS_SQL = PARSED_LOG_SQL + """
 SELECT make_timestamp(ws_ms * 1000) AS window_start, team, count(DISTINCT "user") AS users,
        count(*) AS events
 FROM timed GROUP BY ws_ms, team"""
+
+TEAM_SWITCHERS_SQL = PARSED_LOG_SQL + """,
+per_team AS (SELECT "user", team, count(*) AS events, make_timestamp(min(ts_ms) * 1000) AS first_seen,
+                    make_timestamp(max(ts_ms) * 1000) AS last_seen
+             FROM timed GROUP BY "user", team),
+sw AS (SELECT "user", count(*) AS teams FROM per_team GROUP BY "user" HAVING count(*) > 1)
+SELECT p."user", teams, team, events, first_seen, last_seen FROM per_team p JOIN sw ON p."user" = sw."user\""""

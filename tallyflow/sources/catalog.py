@@ -5,7 +5,6 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StructType, _parse_datatype_string
 
 
@@ -30,13 +29,6 @@ def typed_rows(df: DataFrame, spec: Sequence[tuple[str, str, Column]]) -> DataFr
     return df.select(*cols)
 
 
-def spec_schema(spec: Sequence[tuple[str, str, Column]]) -> StructType:
-    schema = StructType()
-    for name, ddl, _ in spec:
-        schema.add(name, parse_type(ddl), True)
-    return schema
-
-
 def _quote(name: str) -> str:
     return ".".join(f"`{p.replace('`', '``')}`" for p in name.split("."))
 

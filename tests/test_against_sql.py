@@ -16,7 +16,7 @@ BATCH = [
     (S.team_window_totals, S.HOURLY_TEAM_TOTALS_SQL), (S.user_window_totals, S.HOURLY_USER_TOTALS_SQL),
     (S.window_labels, S.HOURLY_TEAM_LABELS_SQL), (S.build_typed_rows, S.HOURLY_TEAM_TYPED_ROWS_SQL),
     (S.user_leaderboard_top_k, S.TOP_USERS_SQL), (S.team_rank_per_window, S.TEAM_RANKS_PER_HOUR_SQL),
-    (S.hourly_active_users, S.HOURLY_ACTIVE_USERS_SQL),
+    (S.hourly_active_users, S.HOURLY_ACTIVE_USERS_SQL), (S.team_switch_report, S.TEAM_SWITCHERS_SQL),
     (C.extract_words, C.WORD_POSITIONS_SQL), (C.count_words, C.WORD_COUNTS_SQL),
     (C.count_per_line_value, C.LINE_VALUE_COUNTS_SQL),
     (C.filter_words_by_pattern, C.DEFAULT_PATTERN_COUNTS_SQL),

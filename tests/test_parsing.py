@@ -102,3 +102,16 @@ def test_parse_runs_split_once(spark):
     plan = ev.parse_events(spark.createDataFrame([("a,t,1,2",)], "line string")) \
         .where(F.col("score") > 0)._jdf.queryExecution().optimizedPlan().toString()
     assert plan.count("split(") == 1
+
+
+def test_retry_copies_are_grouped(spark, tmp_path):
+    from tallyflow.plans import scores as S
+    # Made-up log files: b is a copy of a with its rows in another order, c differs by one line.
+    rows = [("a.csv", 1, "x,t,1,5"), ("a.csv", 2, "y,t,2,6"),
+            ("b-retry.csv", 2, "y,t,2,6"), ("b-retry.csv", 1, "x,t,1,5"),
+            ("c.csv", 1, "x,t,1,5"), ("c.csv", 2, "y,t,2,7")]
+    spark.createDataFrame(rows, "source_file string, line_no long, line string") \
+        .write.parquet(str(tmp_path / "score_log_lines.parquet"))
+    got = S.retry_copy_report(spark, str(tmp_path)).collect()
+    assert sorted(r["source_file"] for r in got) == ["a.csv", "b-retry.csv"]
+    assert {r["files_in_group"] for r in got} == {2} and len({r["copy_group"] for r in got}) == 1
