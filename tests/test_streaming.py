@@ -93,3 +93,18 @@ def test_text_file_stream_numbers_lines(spark):
     sinks.run_to_end(sinks.start_to_folder(lines, root + "/out", root + "/ck"))
     got = sorted((r["line_no"], r["line"]) for r in sinks.read_folder(spark, root + "/out").collect())
     assert got == [(1, "x,t,1,5"), (2, "header"), (3, ""), (4, "y,t,2,6")]
+
+
+def test_periodic_revisions_end_at_the_batch_totals(spark, odd_dir):
+    from tallyflow.plans import messages as M, streams as St
+    revs = St.stream_periodic_revisions(spark, odd_dir)
+    team = sinks.latest_of(revs.where(F.col("board") == "team"), ["key", "window_start"], ["total_score"])
+    batch = M.message_team_totals(spark, odd_dir)
+    assert sorted((r["key"], r["window_start"], r["total_score"]) for r in team.collect()) == \
+        sorted((r["team"], r["window_start"], r["total_score"]) for r in batch.collect())
+    users = {r["key"]: r["total_score"] for r in sinks.latest_of(
+        revs.where(F.col("board") == "user"), ["key"], ["total_score"]).collect()}
+    events = M.message_events(spark, odd_dir)
+    exact = {r["user"]: r["s"] for r in events.groupBy("user").agg(F.sum("score").alias("s")).collect()}
+    assert users == exact
+    assert revs.where(F.col("batch_id").isNull() | (F.col("revision") < 1)).count() == 0
