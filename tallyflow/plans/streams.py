@@ -88,11 +88,15 @@ def stream_totals_to_table(spark: SparkSession, tables_dir: str, prefix: str = "
     return sinks.latest_of(spark.table(table), ["window_start", "team"], ["total_score"])
 
 
-def stream_parse_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Distinct messages whose payload fails parsing, with the first failing check."""
+def stream_parse_quarantine(spark: SparkSession, tables_dir: str,
+                            table: str | None = None) -> DataFrame:
+    """Distinct messages whose payload fails parsing, written to a quarantine table with
+    the first failing check; returns the table's rows."""
+    root = new_work_dir(spark, "quarantine")
+    table = table or "message_quarantine_" + root.rsplit("-", 1)[-1]
     rejected = msg.rejected_messages(sops.distinct_messages(message_stream(spark, tables_dir)))
-    _, out = _run(rejected, "quarantine")
-    return sinks.read_folder(spark, out)
+    sinks.run_to_end(sinks.start_to_table(rejected, table, f"{root}/table", f"{root}/state"))
+    return spark.table(table)
 
 
 def stream_windowed_word_count(spark: SparkSession, tables_dir: str,

@@ -108,3 +108,13 @@ def test_periodic_revisions_end_at_the_batch_totals(spark, odd_dir):
     exact = {r["user"]: r["s"] for r in events.groupBy("user").agg(F.sum("score").alias("s")).collect()}
     assert users == exact
     assert revs.where(F.col("batch_id").isNull() | (F.col("revision") < 1)).count() == 0
+
+
+def test_leaderboard_needs_topic_and_dataset(spark):
+    import pytest
+    from tallyflow.streaming.leaderboard import LeaderboardOptions
+    for opts in (LeaderboardOptions(dataset="default"), LeaderboardOptions(topic="/x"),
+                 LeaderboardOptions(topic="/x", dataset="no_such_dataset_here")):
+        with pytest.raises(ValueError):
+            opts.validate(spark)
+    LeaderboardOptions(topic="/x", dataset="default").validate(spark)
