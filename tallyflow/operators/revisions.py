@@ -15,15 +15,14 @@ def latest_revisions(revisions: DataFrame, keys: Sequence[str], order: str = "ba
 
     Rows repeated by a retried batch are identical, so taking the values at the largest
     ``order`` is safe, and the distinct count of ``order`` values counts each batch once.
-    Rows are hash-partitioned on the key once; both aggregation steps of the distinct
-    count then run inside those partitions without another shuffle. A key holds one row
-    per revision, so no partition receives more than a key's revisions.
+    Both steps aggregate map-side before their shuffle (first per key and batch, then per
+    key), so a key with very many revisions is reduced before it reaches one task.
     """
     aggs = [F.max_by(F.col(v), F.col(order)).alias(v) for v in values]
     aggs.append(F.max(order).alias(order))
     if count_as:
         aggs.append(F.countDistinct(order).alias(count_as))
-    out = revisions.repartition(*keys).groupBy(*keys).agg(*aggs)
+    out = revisions.groupBy(*keys).agg(*aggs)
     cols = [*keys, *values, order] + ([count_as] if count_as else [])
     return out.select(*cols)
 

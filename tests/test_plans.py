@@ -24,7 +24,7 @@ def test_no_python_in_plan(spark, small_dir, query):
 
 @pytest.mark.parametrize("query,exchanges", [
     (S.sum_scores_by_user, 1), (S.team_window_totals, 1), (C.count_words, 1),
-    (C.word_counts_per_source, 1), (M.latest_team_revisions, 1), (C.line_length_stats, 1),
+    (C.word_counts_per_source, 1), (M.latest_team_revisions, 2), (C.line_length_stats, 1),
 ], ids=lambda v: getattr(v, "__name__", str(v)))
 def test_one_exchange_per_aggregate(spark, small_dir, query, exchanges):
     plan = _plan(query(spark, small_dir))
