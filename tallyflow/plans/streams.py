@@ -14,6 +14,7 @@ from tallyflow.operators import messages as msg, windows
 from tallyflow.plans.corpus import DEFAULT_SPREAD_MIN, SPREAD_SPAN_MS
 from tallyflow.sources.tables import CORPUS_LINES, new_work_dir
 from tallyflow.streaming import leaderboard as lb, operators as sops, sinks
+from tallyflow.streaming.operators import DEDUP_RETENTION
 from tallyflow.streaming.sources import message_stream, table_stream
 
 
@@ -27,7 +28,8 @@ def _run(df: DataFrame, label: str, trigger: str | None = None) -> tuple[str, st
 
 def read_score_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Typed events of distinct, valid messages with publish time and timestamp attribute."""
-    events = sops.message_events(message_stream(spark, tables_dir), attributes=True)
+    events = sops.message_events(message_stream(spark, tables_dir), attributes=True,
+                                 retention=DEDUP_RETENTION)
     _, out = _run(events, "score-stream")
     return sinks.read_folder(spark, out).select(
         "message_id", "publish_time", "user", "team", "score", "ts_ms", "attr_ts_ms")
@@ -35,23 +37,23 @@ def read_score_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def stream_message_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each message once, redelivered copies dropped, payload untouched."""
-    distinct = sops.distinct_messages(message_stream(spark, tables_dir))
+    distinct = sops.distinct_messages(message_stream(spark, tables_dir), DEDUP_RETENTION)
     _, out = _run(distinct.select("message_id", "publish_time", "data"), "message-dedup")
     return sinks.read_folder(spark, out)
 
 
 def stream_team_window_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Latest hourly team totals over the stream, no lateness bound."""
-    revs = sops.team_window_revisions(sops.timed_message_events(message_stream(spark, tables_dir)))
-    _, out = _run(revs, "team-window-totals")
+    events = sops.timed_message_events(message_stream(spark, tables_dir), DEDUP_RETENTION)
+    _, out = _run(sops.team_window_revisions(events), "team-window-totals")
     return sinks.latest_of(sinks.read_folder(spark, out), ["window_start", "window_end", "team"],
                            ["total_score"])
 
 
 def stream_user_running_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Latest all-time user totals over the stream."""
-    revs = sops.user_revisions(sops.timed_message_events(message_stream(spark, tables_dir)))
-    _, out = _run(revs, "user-totals")
+    events = sops.timed_message_events(message_stream(spark, tables_dir), DEDUP_RETENTION)
+    _, out = _run(sops.user_revisions(events), "user-totals")
     return sinks.latest_of(sinks.read_folder(spark, out), ["user"], ["total_score", "events"])
 
 
@@ -63,8 +65,8 @@ def stream_periodic_revisions(spark: SparkSession, tables_dir: str, team_every:
     Returns every revision written: ``board, key, window_start, total_score, revision,
     batch_id``. Without ``run_continuously`` the streams process what has arrived and stop.
     """
-    events_t = sops.timed_message_events(message_stream(spark, tables_dir))
-    events_u = sops.timed_message_events(message_stream(spark, tables_dir))
+    events_t = sops.timed_message_events(message_stream(spark, tables_dir), DEDUP_RETENTION)
+    events_u = sops.timed_message_events(message_stream(spark, tables_dir), DEDUP_RETENTION)
     team = sops.team_window_revisions(events_t)
     user = sops.user_revisions(events_u)
     _, team_out = _run(team, "team-revisions", team_every if run_continuously else None)
@@ -83,7 +85,8 @@ def stream_totals_to_table(spark: SparkSession, tables_dir: str, prefix: str = "
     """Team window revisions written to a table named from ``prefix``; latest per key."""
     root = new_work_dir(spark, "totals-table")
     table = f"{prefix}_team_revisions_{root.rsplit('-', 1)[-1]}"
-    revs = sops.team_window_revisions(sops.timed_message_events(message_stream(spark, tables_dir)))
+    events = sops.timed_message_events(message_stream(spark, tables_dir), DEDUP_RETENTION)
+    revs = sops.team_window_revisions(events)
     sinks.run_to_end(sinks.start_to_table(revs, table, f"{root}/table", f"{root}/state"))
     return sinks.latest_of(spark.table(table), ["window_start", "team"], ["total_score"])
 
@@ -94,7 +97,8 @@ def stream_parse_quarantine(spark: SparkSession, tables_dir: str,
     the first failing check; returns the table's rows."""
     root = new_work_dir(spark, "quarantine")
     table = table or "message_quarantine_" + root.rsplit("-", 1)[-1]
-    rejected = msg.rejected_messages(sops.distinct_messages(message_stream(spark, tables_dir)))
+    rejected = msg.rejected_messages(sops.distinct_messages(message_stream(spark, tables_dir),
+                                                            DEDUP_RETENTION))
     sinks.run_to_end(sinks.start_to_table(rejected, table, f"{root}/table", f"{root}/state"))
     return spark.table(table)
 

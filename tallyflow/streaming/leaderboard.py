@@ -74,7 +74,7 @@ def start_user_leaderboard(spark: SparkSession, opts: LeaderboardOptions, state_
                            messages: DataFrame | None = None) -> StreamingQuery:
     """Publish revised all-time user totals to the user table on every trigger."""
     opts.validate(spark)
-    events = sops.timed_message_events(_messages(spark, opts, messages))
+    events = sops.timed_message_events(_messages(spark, opts, messages), sops.DEDUP_RETENTION)
     revs = sops.user_revisions(events)
     trigger = None if available_now else f"{opts.user_update_minutes} minutes"
     return sinks.start_to_table(revs, opts.user_table(), f"{table_dir}/user", f"{state_dir}/user",

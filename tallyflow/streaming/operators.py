@@ -12,29 +12,46 @@ from tallyflow.operators import events as ev, messages as msg, windows, words
 from tallyflow.streaming.state import running_totals
 
 
-def distinct_messages(messages: DataFrame) -> DataFrame:
-    """Drop redelivered copies by message id; ids seen in earlier batches stay remembered
-    in the checkpointed state, also across restarts."""
-    return messages.dropDuplicates(["message_id"])
+# How long after its publish time a message id is remembered by bounded dedup.
+DEDUP_RETENTION = "3 days"
 
 
-def message_events(messages: DataFrame, attributes: bool = False) -> DataFrame:
+def distinct_messages(messages: DataFrame, retention: str | None = None) -> DataFrame:
+    """Drop redelivered copies by message id; ids stay remembered in the checkpointed
+    state across batches and restarts.
+
+    Without ``retention`` every id is kept forever (exact, and needed when an event-time
+    watermark governs lateness, since a second watermark would change it). With
+    ``retention`` the state is bounded: a watermark on ``publish_time`` expires ids that
+    much older than the newest publish time seen. A redelivered copy carries its
+    original's publish time, so a copy arriving after that is dropped as late, which is
+    still one row per message.
+    """
+    if retention is None:
+        return messages.dropDuplicates(["message_id"])
+    return messages.withWatermark("publish_time", retention) \
+        .dropDuplicatesWithinWatermark(["message_id"])
+
+
+def message_events(messages: DataFrame, attributes: bool = False,
+                   retention: str | None = None) -> DataFrame:
     """Distinct messages parsed into events ``message_id, publish_time, [attr_ts_ms,]
     user, team, score, ts_ms``; messages whose payload does not parse are left out."""
     keep = ("message_id", "publish_time") + (("attr_ts_ms",) if attributes else ())
-    base = distinct_messages(messages)
+    base = distinct_messages(messages, retention)
     if attributes:
         base = msg.attribute_millis(base)
     return msg.parse_messages(base, keep=keep)
 
 
-def timed_message_events(messages: DataFrame) -> DataFrame:
+def timed_message_events(messages: DataFrame, retention: str | None = None) -> DataFrame:
     """Distinct, parsed, in-range message events with ``event_time``.
 
     The range filter comes before the event time, so far-future values can neither fail
-    the conversion nor push a watermark past every window.
+    the conversion nor push a watermark past every window. Pass ``retention`` only for
+    streams without an event-time watermark.
     """
-    return ev.with_event_time(ev.in_time_range(message_events(messages)))
+    return ev.with_event_time(ev.in_time_range(message_events(messages, retention=retention)))
 
 
 def team_window_revisions(events: DataFrame, minutes: int = 60,

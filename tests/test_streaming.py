@@ -27,7 +27,7 @@ def _messages(folder, batches):
             "attributes": [{"timestamp_ms": str(m * MIN), "origin": None} for *_, m in rows],
         })
         path = os.path.join(_local(folder), f"b{i:03d}.parquet")
-        pdf.to_parquet(path)
+        pdf.to_parquet(path, coerce_timestamps="us")
         os.utime(path, (1000 + i, 1000 + i))
 
 
@@ -75,7 +75,7 @@ def test_dedup_and_running_totals_survive_a_restart(spark):
                         "publish_time": pd.to_datetime([1_700_000_100_000] * 2, unit="ms", utc=True),
                         "data": [f"{u},{t},{s},{m * MIN}" for _, u, t, s, m in second],
                         "attributes": [{"timestamp_ms": None, "origin": "x"}] * 2})
-    pdf.to_parquet(os.path.join(_local(root + "/in"), "late.parquet"))
+    pdf.to_parquet(os.path.join(_local(root + "/in"), "late.parquet"), coerce_timestamps="us")
     run()
     revs = sinks.read_folder(spark, root + "/out")
     latest = {r["user"]: (r["total_score"], r["events"])
@@ -118,3 +118,24 @@ def test_leaderboard_needs_topic_and_dataset(spark):
         with pytest.raises(ValueError):
             opts.validate(spark)
     LeaderboardOptions(topic="/x", dataset="default").validate(spark)
+
+
+def test_bounded_dedup_still_drops_late_copies(spark):
+    root = new_work_dir(spark, "t-bounded")
+    # Made-up messages: message 1 is redelivered in the second and third batches.
+    _messages(root + "/in", [[("1", "ann", "red", 1, 10), ("2", "bob", "red", 2, 11)],
+                             [("1", "ann", "red", 1, 10), ("3", "cy", "red", 4, 12)]])
+    def run():
+        stream = message_stream(spark, root + "/in", None, 1)
+        distinct = sops.distinct_messages(stream, retention="1 second")
+        sinks.run_to_end(sinks.start_to_folder(distinct.select("message_id", "data"),
+                                               root + "/out", root + "/ck"))
+    run()
+    # the copy (same row, same publish time) arrives after a restart, long after its retention
+    _messages(root + "/copy", [[("1", "ann", "red", 1, 10)]])
+    os.link(os.path.join(_local(root + "/copy"), "b000.parquet"),
+            os.path.join(_local(root + "/in"), "b999.parquet"))
+    os.utime(os.path.join(_local(root + "/in"), "b999.parquet"), (2000, 2000))
+    run()
+    ids = sorted(r["message_id"] for r in sinks.read_folder(spark, root + "/out").collect())
+    assert ids == ["1", "2", "3"]
