@@ -136,24 +136,42 @@ def windowed_word_count_job(lines: DataFrame, output: str,
     return JobResult(rows, dict(obs.get), output)
 
 
-def user_score_job(log_lines: DataFrame, output: str, rejected_output: str | None = None,
-                   keep: tuple[str, ...] = ("source_file", "line_no")) -> JobResult:
-    """Parse a score log, total each user's score and write ``user: U, total_score: N`` lines.
+def stage_parsed_log(log_lines: DataFrame, staging: str,
+                     keep: tuple[str, ...] = ("source_file", "line_no")) -> tuple[DataFrame, DataFrame]:
+    """Parse the log once into ``staging``, in folders ``kind=event`` and ``kind=rejected``.
 
-    Rejected lines are kept with their reason as Parquet under ``rejected_output``
-    (default ``<output>_rejected``) and counted.
+    Returns ``(events, rejected)`` read back from it: typed events of valid lines, and
+    rejected lines with their reason. Later steps read these compact rows instead of
+    parsing the raw lines again.
     """
     spark = log_lines.sparkSession
-    rejected_output = rejected_output or output.rstrip("/") + "_rejected"
     keep = tuple(c for c in keep if c in log_lines.columns)
     parsed = ev.with_parse(log_lines.select(*keep, "line"))
-    parsed.where(F.col("reason").isNotNull()).select(*keep, "line", "reason") \
-        .write.mode("errorifexists").parquet(rejected_output)
-    totals = ev.sum_scores(parsed.where(F.col("reason").isNull()), "user")
+    bad = F.col("reason").isNotNull()
+    kind = F.when(bad, F.lit("rejected")).otherwise(F.lit("event"))
+    (parsed.select(*keep, F.when(bad, F.col("line")).alias("line"), *ev.EVENT_FIELDS, "reason",
+                   kind.alias("kind"))
+     .write.mode("errorifexists").partitionBy("kind").parquet(staging))
+    staged = spark.read.parquet(staging)
+    events = staged.where(F.col("kind") == "event").select(*keep, *ev.EVENT_FIELDS)
+    rejected = staged.where(F.col("kind") == "rejected").select(*keep, "line", "reason")
+    return events, rejected
+
+
+def user_score_job(log_lines: DataFrame, output: str, parsed_output: str | None = None,
+                   keep: tuple[str, ...] = ("source_file", "line_no")) -> JobResult:
+    """Parse a score log, total each user's score and write ``user: U, total_score: N`` lines.
+
+    The log is parsed once into ``parsed_output`` (default ``<output>_parsed``), where the
+    rejected lines are kept with their reason under ``kind=rejected``; they are counted.
+    """
+    spark = log_lines.sparkSession
+    parsed_output = parsed_output or output.rstrip("/") + "_parsed"
+    events, rejected = stage_parsed_log(log_lines, parsed_output, keep)
+    totals = ev.sum_scores(events, "user")
     lines = totals.select(labelled_line([("user", F.col("user")),
                                          ("total_score", F.col("total_score"))]).alias("line"))
     text.write_text(lines, output)
-    rejected = spark.read.parquet(rejected_output)
     back = text.read_text_lines(spark, output).select(
         F.regexp_extract("line", r"^user: (.*), total_score: -?[0-9]+$", 1).alias("user"),
         F.regexp_extract("line", r", total_score: (-?[0-9]+)$", 1).cast("bigint").alias("total_score"),
@@ -163,23 +181,21 @@ def user_score_job(log_lines: DataFrame, output: str, rejected_output: str | Non
 
 def hourly_team_score_job(log_lines: DataFrame, output: str, start: str = DEFAULT_START,
                           stop: str = DEFAULT_STOP, minutes: int = 60, tz: str = "UTC",
-                          files_per_window: int = 3, rejected_output: str | None = None,
+                          files_per_window: int = 3, parsed_output: str | None = None,
                           keep: tuple[str, ...] = ("source_file", "line_no")) -> JobResult:
     """Parse a score log, keep events strictly inside ``(start, stop)``, total each team's
     score per window and write ``team: T, total_score: N, window_start: W`` lines into one
     folder per window, at most ``files_per_window`` files each.
 
     Bounds are ``yyyy-MM-dd-HH-mm`` in zone ``tz`` and are checked before any work starts.
+    The log is parsed once into ``parsed_output`` (default ``<output>_parsed``), which
+    keeps the rejected lines with their reason under ``kind=rejected``.
     """
     lo, hi = minute_param_to_millis(start, tz), minute_param_to_millis(stop, tz)
     spark = log_lines.sparkSession
-    rejected_output = rejected_output or output.rstrip("/") + "_rejected"
-    keep = tuple(c for c in keep if c in log_lines.columns)
-    parsed = ev.with_parse(log_lines.select(*keep, "line"))
-    parsed.where(F.col("reason").isNotNull()).select(*keep, "line", "reason") \
-        .write.mode("errorifexists").parquet(rejected_output)
-    valid = parsed.where(F.col("reason").isNull())
-    timed = ev.with_event_time(ev.in_time_range(valid, lo, hi))
+    parsed_output = parsed_output or output.rstrip("/") + "_parsed"
+    events, rejected = stage_parsed_log(log_lines, parsed_output, keep)
+    timed = ev.with_event_time(ev.in_time_range(events, lo, hi))
     totals = windows.label_windows(windows.windowed_sum(timed, "team", minutes), tz)
     lines = totals.withColumn("line", labelled_line([
         ("team", F.col("team")), ("total_score", F.col("total_score")),
@@ -191,5 +207,4 @@ def hourly_team_score_job(log_lines: DataFrame, output: str, start: str = DEFAUL
         F.regexp_extract("line", r", total_score: (-?[0-9]+), window_start: ", 1)
         .cast("bigint").alias("total_score"),
         "line")
-    rejected = spark.read.parquet(rejected_output)
     return JobResult(back, {"rejected_lines": rejected.count()}, output)

@@ -52,3 +52,19 @@ def test_window_labels_in_other_zone_and_session(spark):
     utc = label_windows(df, "UTC").first()["window_start"]
     tokyo = label_windows(df, "Asia/Tokyo").first()["window_start"]
     assert (utc, tokyo) == ("2026-03-01 13:00:00.000", "2026-03-01 22:00:00.000")
+
+
+def test_score_jobs_keep_rejected_lines(spark):
+    # Made-up log: two valid lines, a header and a blank line.
+    log = spark.createDataFrame([("f", 1, "user,team,score,ts"), ("f", 2, "a,t,5,3600001"),
+                                 ("f", 3, ""), ("f", 4, "a,t,2,3600002")],
+                                "source_file string, line_no long, line string")
+    out = new_work_dir(spark, "t-user")
+    res = jobs.user_score_job(log, out)
+    assert res.metrics["rejected_lines"] == 2
+    assert [tuple(r) for r in res.rows.collect()] == [("a", 7, "user: a, total_score: 7")]
+    kept = spark.read.parquet(out + "_parsed").where("kind = 'rejected'").select("line_no", "reason").collect()
+    assert sorted(tuple(r) for r in kept) == [(1, "bad_score"), (3, "missing_field")]
+    hourly = jobs.hourly_team_score_job(log, new_work_dir(spark, "t-hourly"))
+    assert [tuple(r) for r in hourly.rows.collect()] == [
+        ("t", "1970-01-01 01:00:00.000", 7, "team: t, total_score: 7, window_start: 1970-01-01 01:00:00.000")]
