@@ -66,6 +66,12 @@ def parse_error_rate_by_file(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.count_if(~ok).alias("rejected_lines"))
 
 
+def parse_errors_by_file_and_reason(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rejected lines per log file and rejection reason, to find the upload that broke."""
+    rejected = ev.rejected_lines(score_lines(spark, tables_dir), keep=("source_file",))
+    return rejected.groupBy("source_file", "reason").agg(F.count(F.lit(1)).alias("lines"))
+
+
 # --- keys and sums -----------------------------------------------------------------------
 
 def key_score_by_field(spark: SparkSession, tables_dir: str, field: str = "team") -> DataFrame:
@@ -256,6 +262,10 @@ SELECT source_file, count(*) AS total_lines, count(*) FILTER (WHERE reason IS NU
        count(*) FILTER (WHERE reason IS NOT NULL) AS rejected_lines
 FROM parsed GROUP BY source_file"""
 
+REJECTIONS_PER_FILE_AND_REASON_SQL = PARSED_LOG_SQL + """
+SELECT source_file, reason, count(*) AS lines FROM parsed WHERE reason IS NOT NULL
+GROUP BY source_file, reason"""
+
 TEAM_KEYED_SCORES_SQL = PARSED_LOG_SQL + """
 SELECT source_file, line_no, team AS key, score FROM events"""
 

@@ -10,6 +10,7 @@ BATCH = [
     (S.parse_score_log, S.PARSED_EVENTS_SQL), (S.parse_error_report, S.REJECTED_LINES_SQL),
     (S.parse_error_summary, S.REJECTIONS_PER_REASON_SQL),
     (S.parse_error_rate_by_file, S.PARSE_COUNTS_PER_FILE_SQL),
+    (S.parse_errors_by_file_and_reason, S.REJECTIONS_PER_FILE_AND_REASON_SQL),
     (S.key_score_by_field, S.TEAM_KEYED_SCORES_SQL), (S.sum_scores_by_user, S.USER_TOTALS_SQL),
     (S.sum_scores_by_team, S.TEAM_TOTALS_SQL), (S.count_events_per_team, S.TEAM_EVENTS_AND_USERS_SQL),
     (S.filter_event_time_range, S.EVENTS_IN_DEFAULT_RANGE_SQL), (S.assign_event_time, S.EVENT_TIMES_SQL),
