@@ -19,7 +19,6 @@ from tallyflow.functions.timefn import (DEFAULT_START, DEFAULT_STOP, LABEL_PATTE
 from tallyflow.operators import events as ev, quality, windows, words
 from tallyflow.sources import text
 
-WINDOW_LABEL_WITH_ZONE = LABEL_PATTERN + "X"
 
 
 @dataclass
@@ -31,8 +30,12 @@ class JobResult:
 
 
 def _label_time(c: str):
-    """A window bound read back from a folder label that carries its zone offset."""
-    return F.to_timestamp(F.col(c), WINDOW_LABEL_WITH_ZONE).alias(c)
+    """A window bound read back from a UTC folder label.
+
+    The label gets a ``Z`` suffix before parsing, so the result does not depend on the
+    session time zone (``date_format`` would print the session's offset, not UTC's).
+    """
+    return F.to_timestamp(F.concat(F.col(c), F.lit("Z")), LABEL_PATTERN + "X").alias(c)
 
 
 def _split_count_line(lines: DataFrame) -> DataFrame:
@@ -126,7 +129,7 @@ def windowed_word_count_job(lines: DataFrame, output: str,
     occ = words.extract_words(timed.select(windows.window_of("event_time", minutes), "line"),
                               keep=["window"])
     counts = windows.flatten_window(occ.groupBy("window", "word").agg(F.count(F.lit(1)).alias("count")))
-    labelled = windows.label_windows(words.format_counts(counts), "UTC", WINDOW_LABEL_WITH_ZONE)
+    labelled = windows.label_windows(words.format_counts(counts), "UTC", LABEL_PATTERN)
     text.write_window_folders(labelled, output, files_per_window)
     back = text.read_window_folders(spark, output)
     rows = back.select(_label_time("window_start"), _label_time("window_end"), "line")

@@ -68,3 +68,13 @@ def test_score_jobs_keep_rejected_lines(spark):
     hourly = jobs.hourly_team_score_job(log, new_work_dir(spark, "t-hourly"))
     assert [tuple(r) for r in hourly.rows.collect()] == [
         ("t", "1970-01-01 01:00:00.000", 7, "team: t, total_score: 7, window_start: 1970-01-01 01:00:00.000")]
+
+
+def test_windowed_job_times_do_not_depend_on_session_zone(spark, lines):
+    session = spark.newSession()
+    session.conf.set("spark.sql.session.timeZone", "America/New_York")
+    moved = session.createDataFrame(lines.collect(), lines.schema)
+    res = jobs.windowed_word_count_job(moved, new_work_dir(spark, "t-wz"))
+    lo = 1772323200  # 2026-03-01 00:00 UTC
+    for r in res.rows.select(F.unix_timestamp("window_start").alias("s")).collect():
+        assert lo <= r["s"] < lo + 3600
