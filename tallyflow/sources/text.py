@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import TimestampNTZType, TimestampType
+
+from tallyflow.functions.timefn import LABEL_PATTERN, format_instant
 
 
 def scan_text(spark: SparkSession, path: str, **options: str) -> DataFrame:
@@ -58,8 +61,9 @@ def write_window_folders(df: DataFrame, path: str, files_per_window: int | None
                          line: str = "line", overwrite: bool = False) -> None:
     """Write lines into one folder per window, ``window_start=.../window_end=...``.
 
-    ``df`` must carry ``window_start`` and ``window_end`` (any type, written as text) or a
-    ``window`` struct; input with no window is rejected. Each window gets at most
+    ``df`` must carry ``window_start`` and ``window_end`` or a ``window`` struct; input with
+    no window is rejected. Timestamp bounds are written as UTC labels
+    (``yyyy-MM-dd HH:mm:ss.SSS``) whatever the session time zone; other types as text. Each window gets at most
     ``files_per_window`` files: a line's shard is a hash of its text, and rows are
     repartitioned on (window, shard), so every (window, shard) pair lands in one task and
     a hot window is spread over that many tasks. ``None`` leaves the count to Spark.
@@ -72,7 +76,7 @@ def write_window_folders(df: DataFrame, path: str, files_per_window: int | None
         raise ValueError("input carries no window: window_start and window_end are needed")
     if files_per_window is not None and files_per_window < 1:
         raise ValueError("files_per_window must be at least 1")
-    out = df.select(*[F.col(c).cast("string").alias(c) for c in WINDOW_COLUMNS],
+    out = df.select(*[_bound_text(df, c).alias(c) for c in WINDOW_COLUMNS],
                     F.col(line).cast("string").alias("value"))
     if files_per_window is not None:
         # An explicit partition count: adaptive execution would otherwise merge a small
@@ -86,6 +90,13 @@ def write_window_folders(df: DataFrame, path: str, files_per_window: int | None
     out.write.mode(mode).partitionBy(*WINDOW_COLUMNS).text(path)
 
 
+def _bound_text(df: DataFrame, c: str) -> Column:
+    if isinstance(df.schema[c].dataType, (TimestampType, TimestampNTZType)):
+        session_tz = df.sparkSession.conf.get("spark.sql.session.timeZone", "UTC")
+        return format_instant(F.col(c), LABEL_PATTERN, "UTC", session_tz)
+    return F.col(c).cast("string")
+
+
 def read_window_folders(spark: SparkSession, path: str) -> DataFrame:
     """Read per-window folders back: ``window_start, window_end, line`` with bounds as text."""
     df = spark.read.schema("value STRING, window_start STRING, window_end STRING").text(path)
