@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyflow.llm import mixing, packing, sharding
+from tallyflow.llm import mixing, packing, quality, sharding, simhash
 from tallyflow.llm.common import staged, word_count
 from tallyflow.sources.tables import read_table
 
@@ -46,3 +46,25 @@ def mix_corpus(spark: SparkSession, tables_dir: str) -> DataFrame:
     words = F.aggregate("takes.words", F.lit(0).cast("long"), lambda total, x: total + x)
     return mix.select("doc_id", "size", "source_size", "target", words.alias("taken"),
                       F.get("takes.position", F.lit(0)).alias("position")).orderBy("position", "doc_id")
+
+
+def good_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Labelled documents and whether their quality is good."""
+    return read_table(spark, tables_dir, "labels").select("doc_id", (F.col("quality") == 1).alias("good"))
+
+
+def quality_rules(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rule statistics of every document and whether base rules and isolation forest keep it."""
+    docs = read_table(spark, tables_dir, "documents")
+    stats = staged(quality.rule_statistics(docs, "doc_id"), "statistics")
+    return quality.judge_quality(stats, good_labels(spark, tables_dir), "doc_id").select(
+        "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept",
+        "n_echo_words", "n_capitals", "score")
+
+
+def simhash_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """SimHash fingerprint of every document and the near-duplicate group it belongs to."""
+    docs = read_table(spark, tables_dir, "documents")
+    return simhash.simhash_groups(docs, "doc_id", shingle=4, max_bits=4).select(
+        "doc_id", F.lpad(F.lower(F.hex("fingerprint")), 16, "0").alias("fingerprint"),
+        F.col("component").alias("component_id"))
