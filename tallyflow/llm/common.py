@@ -48,3 +48,11 @@ def number_rows(df: DataFrame, identity: list[str], name: str = "row_number") ->
     return (bucketed.withColumn("_inside", inside).join(F.broadcast(starts), "_bucket")
             .withColumn(name, F.col("_start") + F.col("_inside"))
             .drop("_bucket", "_inside", "_start"))
+
+
+def hashed_sample(df: DataFrame, identity: str, rows: int) -> DataFrame:
+    """At most ``rows`` rows, those with the lowest hash of ``identity``; all rows of a smaller table."""
+    share = 1.5 * rows / max(1, df.count())
+    if share < 1:
+        df = df.filter(F.pmod(F.xxhash64(identity), F.lit(1 << 30)) < int(share * (1 << 30)))
+    return df.orderBy(F.xxhash64(identity), identity).limit(rows)

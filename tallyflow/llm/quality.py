@@ -15,6 +15,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyflow.llm.common import hashed_sample
+
 WHITE_SPACE = b" \t\n\r\x0b\x0c"
 SYMBOLS = b"#*$%&|<>"
 CAPITALS = b"ABCDEFGHIJKLMNOPQRSTUVWXYZ"
@@ -174,7 +176,7 @@ def judge_quality(stats: DataFrame, labels: DataFrame, identity: str, min_words:
     stats = stats.withColumn("base_failed", (F.col("n_words") < min_words)
                              | (100 * F.col("n_repeat_words") > repeat_share * F.col("n_words")))
     labelled = (stats.filter(~F.col("base_failed")).join(labels.select(identity, "good").dropna(), identity))
-    fit = features(labelled.orderBy(F.xxhash64(identity), identity).limit(FIT_ROWS).select(*STATISTICS).toPandas())
+    fit = features(hashed_sample(labelled, identity, FIT_ROWS).select(*STATISTICS).toPandas())
     if not len(fit):
         return stats.withColumns({"score": F.lit(0.0), "kept": ~F.col("base_failed")})
     forest = IsolationForest(fit)

@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyflow.llm import mixing, packing, quality, sharding, simhash
+from tallyflow.llm import embeddings, grading, lines, mixing, packing, quality, sharding, simhash
 from tallyflow.llm.common import staged, word_count
 from tallyflow.sources.tables import read_table
 
@@ -68,3 +68,25 @@ def simhash_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
     return simhash.simhash_groups(docs, "doc_id", shingle=4, max_bits=4).select(
         "doc_id", F.lpad(F.lower(F.hex("fingerprint")), 16, "0").alias("fingerprint"),
         F.col("component").alias("component_id"))
+
+
+def grade_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Expected grade of every document: 0 toxic, 1 poor, 2 good; good ones are kept."""
+    labels = read_table(spark, tables_dir, "labels").select(
+        "doc_id", F.when(F.col("toxic") == 1, 0).when(F.col("quality") == 0, 1)
+        .when(F.col("quality") == 1, 2).alias("grade"))
+    return grading.grade_documents(read_table(spark, tables_dir, "documents"), labels, "doc_id")
+
+
+def remove_repeated_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document without passages of 50 words or more, in whole lines, that an earlier one holds."""
+    docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
+    return lines.drop_repeated_lines(docs, "doc_id", min_words=50)
+
+
+def embedding_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Links and group of every embedding at cosine 0.9 or more; the first of each group is kept."""
+    vectors = read_table(spark, tables_dir, "embeddings")
+    return embeddings.near_vectors(vectors, "vec_id", "embedding", least=0.9).select(
+        "vec_id", "n_links", F.col("component").alias("component_id"),
+        (F.col("vec_id") == F.col("component")).alias("kept"))
