@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyflow.llm import embeddings, grading, lines, mixing, packing, quality, sharding, simhash
+from tallyflow.llm import embeddings, grading, html, lines, mixing, packing, quality, sharding, simhash, substrings
 from tallyflow.llm.common import staged, word_count
 from tallyflow.sources.tables import read_table
 
@@ -90,3 +90,17 @@ def embedding_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
     return embeddings.near_vectors(vectors, "vec_id", "embedding", least=0.9).select(
         "vec_id", "n_links", F.col("component").alias("component_id"),
         (F.col("vec_id") == F.col("component")).alias("kept"))
+
+
+def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Main text of every web page."""
+    pages = read_table(spark, tables_dir, "pages").select("page_id", "url", "html")
+    return html.extract_text(pages, "page_id").select(
+        "page_id", "url", "text", F.char_length("text").cast("long").alias("n_chars"))
+
+
+def remove_repeated_bytes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What is left of every document without strings of 100 bytes that occur earlier in the corpus."""
+    docs = read_table(spark, tables_dir, "documents")
+    return substrings.remove_repeated_strings(docs, "doc_id", length=100).select(
+        "doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
