@@ -113,16 +113,19 @@ def near_vectors(df: DataFrame, identity: str, vector: str, least: float = 0.9)
     def compare(table: pa.Table) -> pa.Table:
         ids, copies = table["id"].to_numpy(), table["copies"].to_numpy()
         at = table["at"].combine_chunks().flatten().to_numpy().reshape(len(ids), -1)
-        close = at @ at.T >= least
-        if table["a"][0].as_py() != table["b"][0].as_py():  # pairs inside a block are compared on its own
-            first = table["block"].to_numpy() == table["a"][0].as_py()
-            close &= first[:, None] != first[None, :]
+        first = table["block"].to_numpy() == table["a"][0].as_py()
+        if first.all():
+            close = at @ at.T >= least
+        else:  # pairs inside a block are compared on its own
+            close = np.zeros((len(ids), len(ids)), bool)
+            close[np.ix_(first, ~first)] = at[first] @ at[~first].T >= least
+            close |= close.T
         np.fill_diagonal(close, False)
         group = linked_groups(close)
         linked = group >= 0
         lowest = np.full(group.max(initial=-1) + 1, np.iinfo(np.int64).max)
         np.minimum.at(lowest, group[linked], ids[linked])
-        return pa.table({"id": ids[linked], "links": close[linked] @ copies, "root": lowest[group[linked]]})
+        return pa.table({"id": ids[linked], "links": np.array([copies[row].sum() for row in close[linked]], np.int64), "root": lowest[group[linked]]})
 
     found = (blocks.join(sides, "block").groupBy("a", "b")
              .applyInArrow(compare, "id LONG, links LONG, root LONG").checkpoint())
