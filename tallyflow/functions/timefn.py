@@ -81,10 +81,17 @@ def format_instant(ts: Column, pattern: str = LABEL_PATTERN, tz: str = "UTC",
                    session_tz: str = "UTC") -> Column:
     """Render an instant as text in zone ``tz``, whatever the session time zone is.
 
-    ``date_format`` renders in the session zone; shifting the instant by the offsets of
-    ``tz`` and the session zone makes the printed fields those of ``tz``.
+    The default pattern is built from a timestamp without zone, so hours that the session zone
+    skips or repeats keep their own labels. ``date_format`` renders other patterns in the session
+    zone; outside a UTC session they are refused.
     """
-    local = ts if tz == session_tz else F.from_utc_timestamp(ts, tz)
-    if tz != session_tz and session_tz != "UTC":
-        local = F.to_utc_timestamp(local, session_tz)
-    return F.date_format(local, pattern)
+    if pattern != LABEL_PATTERN:
+        if session_tz != "UTC":
+            raise ValueError("patterns other than the default need a session in UTC")
+        return F.date_format(ts if tz == "UTC" else F.from_utc_timestamp(ts, tz), pattern)
+    seconds = F.unix_micros(ts).cast("decimal(20,0)") / F.lit(1_000_000)
+    zero = F.lit(0)
+    utc = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz") + F.make_dt_interval(zero, zero, zero, seconds.cast("decimal(18,6)"))
+    local = F.convert_timezone(F.lit("UTC"), F.lit(tz), utc).cast("string")
+    millis = F.lpad(F.pmod(F.unix_millis(ts), F.lit(1000)).cast("string"), 3, "0")
+    return F.concat(F.substring_index(local, ".", 1), F.lit("."), millis)

@@ -10,8 +10,6 @@ from tallyflow.functions.timefn import HOUR_MS, window_start_millis
 from tallyflow.operators.events import EVENT_FIELDS, with_parse
 from tallyflow.operators.ordered import exclusive_running_max
 
-MESSAGE_COLUMNS = ("message_id", "publish_time", "data", "attributes")
-
 
 def distinct_messages(messages: DataFrame, key: str = "message_id") -> DataFrame:
     """One row per message id; redelivered copies are identical, so any copy will do."""

@@ -88,7 +88,8 @@ def filtered_word_count_job(lines: DataFrame, output: str, pattern: str = "can|w
     single write of the kept counts (Parquet, under ``output``). Then compares the kept
     ``(word, count)`` rows with ``expected`` as multisets; on a difference raises
     ``ExpectationMismatch`` (``strict``) or warns. An empty or missing expectation set
-    skips the check.
+    skips the check. Every difference is written to ``<output>_differences``; the message
+    gives their number and the first ``show`` in order.
     """
     spark = lines.sparkSession
     lines, line_obs = quality.observe_line_metrics(lines)
@@ -99,11 +100,15 @@ def filtered_word_count_job(lines: DataFrame, output: str, pattern: str = "can|w
     back = spark.read.parquet(output)
     result = JobResult(back, metrics, output)
     if expected is not None and not expected.isEmpty():
-        diff = quality.multiset_difference(back, expected).limit(show).collect()
-        if diff:
-            msg = "filtered counts differ from expectations: " + ", ".join(
+        path = output.rstrip("/") + "_differences"
+        quality.multiset_difference(back, expected).write.mode("errorifexists").parquet(path)
+        found = spark.read.parquet(path)
+        count = found.count()
+        if count:
+            diff = found.orderBy("word", "side", "count").limit(show).collect()
+            msg = f"filtered counts differ from expectations in {count} rows (all in {path}): " + ", ".join(
                 f"{r['side']} ({r['word']}, {r['count']}) x{r['copies']}" for r in diff)
-            result.metrics["differences"] = [r.asDict() for r in diff]
+            result.metrics["differences"] = count
             if strict:
                 raise ExpectationMismatch(msg, result, diff)
             warnings.warn(msg, stacklevel=2)
@@ -171,15 +176,17 @@ def user_score_job(log_lines: DataFrame, output: str, parsed_output: str | None
     spark = log_lines.sparkSession
     parsed_output = parsed_output or output.rstrip("/") + "_parsed"
     events, rejected = stage_parsed_log(log_lines, parsed_output, keep)
-    totals = ev.sum_scores(events, "user")
-    lines = totals.select(labelled_line([("user", F.col("user")),
-                                         ("total_score", F.col("total_score"))]).alias("line"))
-    text.write_text(lines, output)
-    back = text.read_text_lines(spark, output).select(
-        F.regexp_extract("line", r"^user: (.*), total_score: -?[0-9]+$", 1).alias("user"),
-        F.regexp_extract("line", r", total_score: (-?[0-9]+)$", 1).cast("bigint").alias("total_score"),
-        "line")
-    return JobResult(back, {"rejected_lines": rejected.count()}, output)
+    totals = _stored(ev.sum_scores(events, "user"), output).withColumn(
+        "line", labelled_line([("user", F.col("user")), ("total_score", F.col("total_score"))]))
+    text.write_text(totals.select("line"), output)
+    return JobResult(totals.select("user", "total_score", "line"), {"rejected_lines": rejected.count()}, output)
+
+
+def _stored(totals: DataFrame, output: str) -> DataFrame:
+    """Typed totals, stored once beside the text that is written from them (``<output>_totals``)."""
+    path = output.rstrip("/") + "_totals"
+    totals.write.mode("errorifexists").parquet(path)
+    return totals.sparkSession.read.schema(totals.schema).parquet(path)
 
 
 def hourly_team_score_job(log_lines: DataFrame, output: str, start: str = DEFAULT_START,
@@ -199,15 +206,10 @@ def hourly_team_score_job(log_lines: DataFrame, output: str, start: str = DEFAUL
     parsed_output = parsed_output or output.rstrip("/") + "_parsed"
     events, rejected = stage_parsed_log(log_lines, parsed_output, keep)
     timed = ev.with_event_time(ev.in_time_range(events, lo, hi))
-    totals = windows.label_windows(windows.windowed_sum(timed, "team", minutes), tz)
+    totals = windows.label_windows(_stored(windows.windowed_sum(timed, "team", minutes), output), tz)
     lines = totals.withColumn("line", labelled_line([
         ("team", F.col("team")), ("total_score", F.col("total_score")),
         ("window_start", F.col("window_start"))]))
     text.write_window_folders(lines, output, files_per_window)
-    back = text.read_window_folders(spark, output).select(
-        F.regexp_extract("line", r"^team: (.*), total_score: -?[0-9]+, window_start: ", 1).alias("team"),
-        "window_start",
-        F.regexp_extract("line", r", total_score: (-?[0-9]+), window_start: ", 1)
-        .cast("bigint").alias("total_score"),
-        "line")
-    return JobResult(back, {"rejected_lines": rejected.count()}, output)
+    return JobResult(lines.select("team", "window_start", "total_score", "line"),
+                     {"rejected_lines": rejected.count()}, output)

@@ -67,14 +67,6 @@ def message_team_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
     return windows.windowed_sum(timed, "team", 60).select("team", "window_start", "total_score")
 
 
-def merged_team_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The results table's latest totals with fresh message totals merged in by key."""
-    existing = latest_team_revisions(spark, tables_dir).select("team", "window_start", "total_score")
-    fresh = message_team_totals(spark, tables_dir)
-    return revisions.merge_by_key(existing, fresh, ["window_start", "team"], ["total_score"]) \
-        .select("team", "window_start", "total_score")
-
-
 def team_totals_upsert(spark: SparkSession, tables_dir: str, table: str | None = None,
                        location: str | None = None) -> DataFrame:
     """Merge fresh hourly team totals into a results table, replacing matching keys.

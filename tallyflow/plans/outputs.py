@@ -64,10 +64,14 @@ def team_score_table_job(spark: SparkSession, tables_dir: str, table: str | None
                          location: str | None = None, runs: int = 2) -> DataFrame:
     """Append hourly team totals to a catalog table, ``runs`` times, each in a new session.
 
-    The table is created when missing; earlier rows are never replaced.
+    The table is created when missing; earlier rows are never replaced. Without ``table`` it is
+    named after the job, in a database of its own.
     """
     location = location or new_work_dir(spark, "team-score-table")
-    table = table or catalog.default_table_name("team-score-table-job") + "_" + location[-12:]
+    if table is None:
+        database = "scores_" + location[-12:]
+        spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION '{location}-database'")
+        table = f"{database}.{catalog.default_table_name('team-score-table-job')}"
     for i in range(runs):
         session = spark if i == 0 else spark.newSession()
         totals = windows.label_windows(scores.hourly_team_totals(scores.timed_events(session, tables_dir)))

@@ -6,7 +6,7 @@ and keeps each line's ``source_file`` and ``line_no`` where rows are per line.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyflow.functions.timefn import (DEFAULT_START, DEFAULT_START_MS, DEFAULT_STOP,
@@ -182,15 +182,14 @@ def approx_team_score_quantiles(spark: SparkSession, tables_dir: str,
 
 def team_switch_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Users seen on more than one team: per (user, team) their events and first and last
-    event time. Per-(user, team) rows are combined map-side, and the team count per user
-    is a second aggregate over those few rows, joined back on the user."""
+    event time. Rows are combined per (user, team) before the shuffle; a user's teams are then
+    counted over those few rows."""
     per_team = timed_events(spark, tables_dir).groupBy("user", "team").agg(
         F.count(F.lit(1)).alias("events"), F.min("event_time").alias("first_seen"),
         F.max("event_time").alias("last_seen"))
-    switchers = per_team.groupBy("user").agg(F.count(F.lit(1)).alias("teams")) \
-        .where(F.col("teams") > 1)
-    return per_team.join(switchers, "user").select("user", "teams", "team", "events",
-                                                    "first_seen", "last_seen")
+    return (per_team.withColumn("teams", F.count(F.lit(1)).over(Window.partitionBy("user")))
+            .where(F.col("teams") > 1)
+            .select("user", "teams", "team", "events", "first_seen", "last_seen"))
 
 
 def retry_copy_report(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -14,7 +14,6 @@ from tallyflow.operators import messages as msg, windows
 from tallyflow.plans.corpus import DEFAULT_SPREAD_MIN, SPREAD_SPAN_MS
 from tallyflow.sources.tables import CORPUS_LINES, new_work_dir
 from tallyflow.streaming import leaderboard as lb, operators as sops, sinks
-from tallyflow.streaming.operators import DEDUP_RETENTION
 from tallyflow.streaming.sources import message_stream, table_stream
 
 
@@ -28,8 +27,7 @@ def _run(df: DataFrame, label: str, trigger: str | None = None) -> tuple[str, st
 
 def read_score_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Typed events of distinct, valid messages with publish time and timestamp attribute."""
-    events = sops.message_events(message_stream(spark, tables_dir), attributes=True,
-                                 retention=DEDUP_RETENTION)
+    events = sops.message_events(message_stream(spark, tables_dir), attributes=True)
     _, out = _run(events, "score-stream")
     return sinks.read_folder(spark, out).select(
         "message_id", "publish_time", "user", "team", "score", "ts_ms", "attr_ts_ms")
@@ -37,14 +35,14 @@ def read_score_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def stream_message_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each message once, redelivered copies dropped, payload untouched."""
-    distinct = sops.distinct_messages(message_stream(spark, tables_dir), DEDUP_RETENTION)
+    distinct = sops.distinct_messages(message_stream(spark, tables_dir))
     _, out = _run(distinct.select("message_id", "publish_time", "data"), "message-dedup")
     return sinks.read_folder(spark, out)
 
 
 def stream_team_window_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Latest hourly team totals over the stream, no lateness bound."""
-    events = sops.timed_message_events(message_stream(spark, tables_dir), DEDUP_RETENTION)
+    events = sops.timed_message_events(message_stream(spark, tables_dir))
     _, out = _run(sops.team_window_revisions(events), "team-window-totals")
     return sinks.latest_of(sinks.read_folder(spark, out), ["window_start", "window_end", "team"],
                            ["total_score"])
@@ -52,29 +50,18 @@ def stream_team_window_totals(spark: SparkSession, tables_dir: str) -> DataFrame
 
 def stream_user_running_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Latest all-time user totals over the stream."""
-    events = sops.timed_message_events(message_stream(spark, tables_dir), DEDUP_RETENTION)
+    events = sops.timed_message_events(message_stream(spark, tables_dir))
     _, out = _run(sops.user_revisions(events), "user-totals")
     return sinks.latest_of(sinks.read_folder(spark, out), ["user"], ["total_score", "events"])
 
 
-def stream_periodic_revisions(spark: SparkSession, tables_dir: str, team_every: str = "5 minutes",
-                              user_every: str = "10 minutes", run_continuously: bool = False
-                              ) -> DataFrame:
-    """Provisional and corrected totals: team windows and users, each on its own cadence.
-
-    Returns every revision written: ``board, key, window_start, total_score, revision,
-    batch_id``. Without ``run_continuously`` the streams process what has arrived and stop.
-    """
-    events_t = sops.timed_message_events(message_stream(spark, tables_dir), DEDUP_RETENTION)
-    events_u = sops.timed_message_events(message_stream(spark, tables_dir), DEDUP_RETENTION)
-    team = sops.team_window_revisions(events_t)
-    user = sops.user_revisions(events_u)
-    _, team_out = _run(team, "team-revisions", team_every if run_continuously else None)
-    _, user_out = _run(user, "user-revisions", user_every if run_continuously else None)
-    t = sinks.read_folder(spark, team_out).select(
+def periodic_revisions(spark: SparkSession, folder: str) -> DataFrame:
+    """Every revision that ``leaderboard.start_periodic_revisions`` wrote to ``folder``:
+    ``board, key, window_start, total_score, revision, batch_id``."""
+    t = sinks.read_folder(spark, f"{folder}/team").select(
         F.lit("team").alias("board"), F.col("team").alias("key"), "window_start",
         "total_score", "revision", "batch_id")
-    u = sinks.read_folder(spark, user_out).select(
+    u = sinks.read_folder(spark, f"{folder}/user").select(
         F.lit("user").alias("board"), F.col("user").alias("key"),
         F.lit(None).cast("timestamp").alias("window_start"), "total_score", "revision", "batch_id")
     return t.unionByName(u)
@@ -85,7 +72,7 @@ def stream_totals_to_table(spark: SparkSession, tables_dir: str, prefix: str = "
     """Team window revisions written to a table named from ``prefix``; latest per key."""
     root = new_work_dir(spark, "totals-table")
     table = f"{prefix}_team_revisions_{root.rsplit('-', 1)[-1]}"
-    events = sops.timed_message_events(message_stream(spark, tables_dir), DEDUP_RETENTION)
+    events = sops.timed_message_events(message_stream(spark, tables_dir))
     revs = sops.team_window_revisions(events)
     sinks.run_to_end(sinks.start_to_table(revs, table, f"{root}/table", f"{root}/state"))
     return sinks.latest_of(spark.table(table), ["window_start", "team"], ["total_score"])
@@ -97,8 +84,7 @@ def stream_parse_quarantine(spark: SparkSession, tables_dir: str,
     the first failing check; returns the table's rows."""
     root = new_work_dir(spark, "quarantine")
     table = table or "message_quarantine_" + root.rsplit("-", 1)[-1]
-    rejected = msg.rejected_messages(sops.distinct_messages(message_stream(spark, tables_dir),
-                                                            DEDUP_RETENTION))
+    rejected = msg.rejected_messages(sops.distinct_messages(message_stream(spark, tables_dir)))
     sinks.run_to_end(sinks.start_to_table(rejected, table, f"{root}/table", f"{root}/state"))
     return spark.table(table)
 

@@ -13,6 +13,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from tallyflow.functions.timefn import DEFAULT_START, DEFAULT_STOP, minute_param_to_millis
+from tallyflow.operators import events as ev, messages as msg
 from tallyflow.streaming import operators as sops, sinks
 from tallyflow.streaming.sources import message_stream
 
@@ -23,7 +25,8 @@ class LeaderboardOptions:
 
     ``topic`` is where messages arrive (a folder of Parquet message files here; with a
     broker connector, its topic); ``dataset`` is the catalog database holding the result
-    tables and must already exist. Table names start with ``table_prefix``.
+    tables and must already exist. Table names start with ``table_prefix``. Events count
+    strictly between ``start`` and ``stop`` (``yyyy-MM-dd-HH-mm``, UTC).
     """
     topic: str | None = None
     dataset: str | None = None
@@ -33,6 +36,8 @@ class LeaderboardOptions:
     team_update_minutes: int = 5
     user_update_minutes: int = 10
     topic_glob: str | None = None
+    start: str = DEFAULT_START
+    stop: str = DEFAULT_STOP
 
     def validate(self, spark: SparkSession) -> None:
         if not self.topic:
@@ -41,6 +46,8 @@ class LeaderboardOptions:
             raise ValueError("the dataset option is required")
         if not spark.catalog.databaseExists(self.dataset):
             raise ValueError(f"dataset {self.dataset!r} does not exist")
+        if not minute_param_to_millis(self.start) < minute_param_to_millis(self.stop):
+            raise ValueError(f"start {self.start!r} is not before stop {self.stop!r}")
 
     def team_table(self) -> str:
         return f"{self.dataset}.{self.table_prefix}_team"
@@ -53,6 +60,13 @@ def _messages(spark: SparkSession, opts: LeaderboardOptions, messages: DataFrame
     return messages if messages is not None else message_stream(spark, opts.topic, opts.topic_glob)
 
 
+def _in_bounds(events: DataFrame, opts: LeaderboardOptions) -> DataFrame:
+    """Events between the start and the stop option, with ``event_time``. Others go before a
+    watermark is set, so they cannot close windows."""
+    return ev.with_event_time(ev.in_time_range(events, minute_param_to_millis(opts.start),
+                                               minute_param_to_millis(opts.stop)))
+
+
 def start_team_leaderboard(spark: SparkSession, opts: LeaderboardOptions, state_dir: str,
                            table_dir: str, available_now: bool = False,
                            messages: DataFrame | None = None) -> StreamingQuery:
@@ -62,7 +76,8 @@ def start_team_leaderboard(spark: SparkSession, opts: LeaderboardOptions, state_
     a window is written when the watermark passes its end.
     """
     opts.validate(spark)
-    events = sops.timed_message_events(_messages(spark, opts, messages))
+    keep = ("message_id", "publish_time")
+    events = _in_bounds(msg.parse_messages(_messages(spark, opts, messages), keep=keep), opts)
     closed = sops.closed_team_windows(events, opts.team_window_minutes, opts.allowed_lateness_minutes)
     trigger = None if available_now else f"{opts.team_update_minutes} minutes"
     return sinks.start_to_table(closed, opts.team_table(), f"{table_dir}/team", f"{state_dir}/team",
@@ -74,13 +89,27 @@ def start_user_leaderboard(spark: SparkSession, opts: LeaderboardOptions, state_
                            messages: DataFrame | None = None) -> StreamingQuery:
     """Publish revised all-time user totals to the user table on every trigger."""
     opts.validate(spark)
-    events = sops.timed_message_events(_messages(spark, opts, messages), sops.DEDUP_RETENTION)
+    events = _in_bounds(sops.message_events(_messages(spark, opts, messages)), opts)
     revs = sops.user_revisions(events)
     trigger = None if available_now else f"{opts.user_update_minutes} minutes"
     return sinks.start_to_table(revs, opts.user_table(), f"{table_dir}/user", f"{state_dir}/user",
                                 trigger, name=f"{opts.table_prefix}_user")
 
 
+def start_periodic_revisions(messages: DataFrame, folder: str, state_dir: str, team_every: str = "5 minutes",
+                             user_every: str = "10 minutes") -> tuple[StreamingQuery, StreamingQuery]:
+    """Start both boards on their own cadence and return their running queries.
+
+    On every trigger the changed totals are appended below ``folder`` as revisions: hourly team
+    totals to ``team``, all-time user totals to ``user``. A total is provisional until the next
+    revision of its key; readers take the latest one.
+    """
+    events = sops.timed_message_events(messages)
+    team = sinks.start_to_folder(sops.team_window_revisions(events), f"{folder}/team", f"{state_dir}/team", team_every)
+    user = sinks.start_to_folder(sops.user_revisions(events), f"{folder}/user", f"{state_dir}/user", user_every)
+    return team, user
+
+
 def current_user_totals(spark: SparkSession, opts: LeaderboardOptions) -> DataFrame:
     """The user table as readers must see it: the latest revision per user."""
     return sinks.latest_of(spark.table(opts.user_table()), ["user"], ["total_score", "events"])

@@ -11,21 +11,14 @@ from tallyflow.functions.timefn import MINUTE_MS, window_start_millis
 from tallyflow.operators import events as ev, messages as msg, windows, words
 from tallyflow.streaming.state import running_totals
 
-
-# How long after its publish time a message id is remembered by bounded dedup.
-DEDUP_RETENTION = "3 days"
-
-
 def distinct_messages(messages: DataFrame, retention: str | None = None) -> DataFrame:
     """Drop redelivered copies by message id; ids stay remembered in the checkpointed
     state across batches and restarts.
 
-    Without ``retention`` every id is kept forever (exact, and needed when an event-time
-    watermark governs lateness, since a second watermark would change it). With
-    ``retention`` the state is bounded: a watermark on ``publish_time`` expires ids that
-    much older than the newest publish time seen. A redelivered copy carries its
-    original's publish time, so a copy arriving after that is dropped as late, which is
-    still one row per message.
+    Without ``retention`` every id is kept, and no message is ever lost; use the RocksDB
+    state store when ids outgrow memory. ``retention`` (such as ``"3 days"``) bounds the
+    state instead, at a price: a message first delivered later than that after the newest
+    publish time seen is dropped as if it were a copy.
     """
     if retention is None:
         return messages.dropDuplicates(["message_id"])
@@ -81,9 +74,16 @@ def user_revisions(events: DataFrame) -> DataFrame:
 
 def closed_team_windows(events: DataFrame, minutes: int = 60,
                         lateness_minutes: int = 120) -> DataFrame:
-    """Final team totals of windows closed by the watermark, each emitted once (append)."""
+    """Final team totals of windows closed by the watermark, each emitted once (append).
+
+    Redelivered copies in ``events`` (with ``message_id``) are dropped here: an id is kept with
+    its window and forgotten when the watermark closes it, so the state levels off. A copy that
+    arrives later belongs to a closed window and is dropped as late.
+    """
     agg = (events.withWatermark("event_time", f"{int(lateness_minutes)} minutes")
-           .groupBy(windows.window_of("event_time", minutes), "team")
+           .withColumn("window", windows.window_of("event_time", minutes))
+           .dropDuplicates(["message_id", "window"])
+           .groupBy("window", "team")
            .agg(F.sum(F.col("score").cast("bigint")).alias("total_score")))
     return windows.flatten_window(agg)
 

@@ -78,3 +78,40 @@ def test_windowed_job_times_do_not_depend_on_session_zone(spark, lines):
     lo = 1772323200  # 2026-03-01 00:00 UTC
     for r in res.rows.select(F.unix_timestamp("window_start").alias("s")).collect():
         assert lo <= r["s"] < lo + 3600
+
+
+def test_labels_are_utc_where_the_session_skips_an_hour(spark):
+    from tallyflow.operators.windows import label_windows
+    df = spark.sql("SELECT timestamp_millis(1772935200000 + id * 3600000) AS window_start, "
+                   "timestamp_millis(1772938800000 + id * 3600000) AS window_end FROM range(24)")
+    want = [r["window_start"] for r in label_windows(df).orderBy("window_start").collect()]
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        got = [r["window_start"] for r in label_windows(df).orderBy("window_start").collect()]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    assert got == want and len(set(got)) == 24 and got[0] == "2026-03-08 02:00:00.000"
+
+
+def test_score_jobs_keep_unusual_names(spark):
+    from tallyflow.plans import jobs
+    from tallyflow.sources.tables import new_work_dir
+    # Made-up names holding line separators.
+    names = ["a\u0085b", "c\u2028d", "e\rf"]
+    log = spark.createDataFrame([(f"{n},{n},5,3600001",) for n in names], "line string")
+    users = jobs.user_score_job(log, new_work_dir(spark, "t-users")).rows
+    assert sorted((r["user"], r["total_score"]) for r in users.collect()) == sorted((n, 5) for n in names)
+    teams = jobs.hourly_team_score_job(log, new_work_dir(spark, "t-teams")).rows
+    assert sorted((r["team"], r["total_score"]) for r in teams.collect()) == sorted((n, 5) for n in names)
+
+
+def test_every_difference_is_reported(spark):
+    import pytest
+    from tallyflow.plans import jobs
+    from tallyflow.sources.tables import new_work_dir
+    log = spark.createDataFrame([("can will",)], "line string")
+    expected = spark.createDataFrame([(f"w{i}", 1) for i in range(30)], "word string, count bigint")
+    out = new_work_dir(spark, "t-differences")
+    with pytest.raises(jobs.ExpectationMismatch, match="in 32 rows"):
+        jobs.filtered_word_count_job(log, out, expected=expected)
+    assert spark.read.parquet(out + "_differences").count() == 32

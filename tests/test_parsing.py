@@ -48,15 +48,14 @@ def test_parsed_plus_rejected_equals_input(spark):
     assert ev.parse_events(df).count() + ev.rejected_lines(df).count() == len(EDGE_LINES)
 
 
-def test_sample_log_totals(spark):
-    # The four-line sample log: user,team,score,time,ignored
-    sample = ["jm,fzu,90,20001,20003", "hjm,xmu,99,20000,20003",
-              "ghq,fzu,92,20002,20003", "xsx,fzu,11,20001,20003"]
+def test_log_totals_by_user_and_team(spark):
+    # Made-up log lines; extra fields after the time are ignored.
+    sample = ["ada,north,7,1000,x", "bo,south,-2,2000", "ada,north,5,3000,x,y", "cy,north,1,4000", "bo,south,2,1"]
     events = ev.parse_events(spark.createDataFrame([(s,) for s in sample], "line string"))
     users = {r["user"]: r["total_score"] for r in ev.sum_scores(events, "user").collect()}
-    assert users == {"jm": 90, "hjm": 99, "ghq": 92, "xsx": 11}
+    assert users == {"ada": 12, "bo": 0, "cy": 1}
     teams = {r["team"]: r["total_score"] for r in ev.sum_scores(events, "team").collect()}
-    assert teams == {"fzu": 193, "xmu": 99}
+    assert teams == {"north": 13, "south": 0}
 
 
 def test_totals_do_not_wrap(spark):

@@ -40,7 +40,9 @@ LATE_BATCHES = [[("1", "ann", "red", 1, 10)], [("2", "bob", "blue", 2, 150)],
 def test_closed_windows_follow_the_watermark(spark):
     root = new_work_dir(spark, "t-closed")
     _messages(root + "/in", LATE_BATCHES)
-    events = sops.timed_message_events(message_stream(spark, root + "/in", None, 1))
+    from tallyflow.operators import events as ev, messages as msg
+    stream = message_stream(spark, root + "/in", None, 1)
+    events = ev.with_event_time(ev.in_time_range(msg.parse_messages(stream, keep=("message_id", "publish_time"))))
     q = sinks.start_to_folder(sops.closed_team_windows(events, 60, 120), root + "/out", root + "/ck")
     sinks.run_to_end(q)
     got = [(r["window_start"].timestamp() / 60, r["team"], r["total_score"])
@@ -95,19 +97,57 @@ def test_text_file_stream_numbers_lines(spark):
     assert got == [(1, "x,t,1,5"), (2, "header"), (3, ""), (4, "y,t,2,6")]
 
 
-def test_periodic_revisions_end_at_the_batch_totals(spark, odd_dir):
-    from tallyflow.plans import messages as M, streams as St
-    revs = St.stream_periodic_revisions(spark, odd_dir)
-    team = sinks.latest_of(revs.where(F.col("board") == "team"), ["key", "window_start"], ["total_score"])
-    batch = M.message_team_totals(spark, odd_dir)
-    assert sorted((r["key"], r["window_start"], r["total_score"]) for r in team.collect()) == \
-        sorted((r["team"], r["window_start"], r["total_score"]) for r in batch.collect())
-    users = {r["key"]: r["total_score"] for r in sinks.latest_of(
-        revs.where(F.col("board") == "user"), ["key"], ["total_score"]).collect()}
-    events = M.message_events(spark, odd_dir)
-    exact = {r["user"]: r["s"] for r in events.groupBy("user").agg(F.sum("score").alias("s")).collect()}
-    assert users == exact
-    assert revs.where(F.col("batch_id").isNull() | (F.col("revision") < 1)).count() == 0
+def _running(spark, folder, out, state):
+    from tallyflow.streaming import leaderboard as lb
+    return lb.start_periodic_revisions(message_stream(spark, folder, None), out, state, "1 second", "1 second")
+
+
+def test_periodic_revisions_correct_provisional_totals(spark):
+    from tallyflow.plans.streams import periodic_revisions
+    root = new_work_dir(spark, "t-periodic")
+    _messages(root + "/in", [[("1", "ann", "red", 1, 10)]])
+    started = _running(spark, root + "/in", root + "/out", root + "/state")
+    try:
+        for query in started:
+            query.processAllAvailable()
+        _messages(root + "/more", [[("2", "ann", "red", 4, 11)]])
+        os.link(_local(root + "/more/b000.parquet"), _local(root + "/in/b900.parquet"))
+        for query in started:
+            query.processAllAvailable()
+    finally:
+        for query in started:
+            query.stop()
+    got = sorted((r["board"], r["key"], r["revision"], r["total_score"])
+                 for r in periodic_revisions(spark, root + "/out").collect())
+    assert got == [("team", "red", 1, 1), ("team", "red", 2, 5), ("user", "ann", 1, 1), ("user", "ann", 2, 5)]
+
+
+def test_messages_first_delivered_days_late_count(spark):
+    from tallyflow.streaming import leaderboard as lb
+    root = new_work_dir(spark, "t-days")
+    # Made-up messages: the last one was published five days before the others.
+    _messages(root + "/in", [[("1", "ann", "red", 1, 10)], [("2", "ann", "red", 2, 11)]])
+    spark.sql(f"CREATE DATABASE late_{root[-12:]} LOCATION '{root}/db'")
+    opts = lb.LeaderboardOptions(topic=root + "/in", dataset=f"late_{root[-12:]}")
+    run = lambda: sinks.run_to_end(lb.start_user_leaderboard(spark, opts, root + "/state", root + "/tables", True))
+    run()
+    pdf = pd.read_parquet(_local(root + "/in/b000.parquet"))
+    pdf["message_id"], pdf["data"] = "3", f"ann,red,100,{12 * MIN}"
+    pdf["publish_time"] -= pd.Timedelta(days=5)
+    pdf.to_parquet(_local(root + "/in/b003.parquet"), coerce_timestamps="us")
+    run()
+    assert [(r["user"], r["total_score"]) for r in lb.current_user_totals(spark, opts).collect()] == [("ann", 103)]
+
+
+def test_leaderboard_counts_between_start_and_stop(spark):
+    from tallyflow.streaming import leaderboard as lb
+    root = new_work_dir(spark, "t-bounds")
+    _messages(root + "/in", [[("1", "ann", "red", 1, 1), ("2", "ann", "red", 2, 2), ("3", "ann", "red", 4, 3)]])
+    spark.sql(f"CREATE DATABASE bounds_{root[-12:]} LOCATION '{root}/db'")
+    opts = lb.LeaderboardOptions(topic=root + "/in", dataset=f"bounds_{root[-12:]}",
+                                 start="1970-01-01-00-01", stop="1970-01-01-00-03")
+    sinks.run_to_end(lb.start_user_leaderboard(spark, opts, root + "/state", root + "/tables", True))
+    assert lb.current_user_totals(spark, opts).first()["total_score"] == 2
 
 
 def test_leaderboard_needs_topic_and_dataset(spark):
