@@ -111,21 +111,26 @@ def near_vectors(df: DataFrame, identity: str, vector: str, least: float = 0.9)
         pairs.filter("a != b").select("a", "b", F.col("b").alias("block")))
 
     def compare(table: pa.Table) -> pa.Table:
-        ids, copies = table["id"].to_numpy(), table["copies"].to_numpy()
-        at = table["at"].combine_chunks().flatten().to_numpy().reshape(len(ids), -1)
+        at = table["at"].combine_chunks().flatten().to_numpy().reshape(table.num_rows, -1)
         first = table["block"].to_numpy() == table["a"][0].as_py()
+        left, right = np.flatnonzero(first), np.flatnonzero(first if first.all() else ~first)
+        # Single precision rules out most vectors; those near the limit are compared in double precision.
+        rough = at[left].astype(np.float32) @ at[right].astype(np.float32).T
         if first.all():
-            close = at @ at.T >= least
-        else:  # pairs inside a block are compared on its own
-            close = np.zeros((len(ids), len(ids)), bool)
-            close[np.ix_(first, ~first)] = at[first] @ at[~first].T >= least
-            close |= close.T
+            np.fill_diagonal(rough, -1.0)
+        left, right = left[rough.max(1) > least - 1e-4], right[rough.max(0) > least - 1e-4]
+        near = np.union1d(left, right)
+        close = np.zeros((len(near), len(near)), bool)
+        close[np.ix_(np.searchsorted(near, left), np.searchsorted(near, right))] = at[left] @ at[right].T >= least
+        close |= close.T
         np.fill_diagonal(close, False)
+        ids, copies = table["id"].to_numpy()[near], table["copies"].to_numpy()[near]
         group = linked_groups(close)
         linked = group >= 0
         lowest = np.full(group.max(initial=-1) + 1, np.iinfo(np.int64).max)
         np.minimum.at(lowest, group[linked], ids[linked])
-        return pa.table({"id": ids[linked], "links": np.array([copies[row].sum() for row in close[linked]], np.int64), "root": lowest[group[linked]]})
+        return pa.table({"id": ids[linked], "links": np.array([copies[row].sum() for row in close[linked]], np.int64),
+                         "root": lowest[group[linked]]})
 
     found = (blocks.join(sides, "block").groupBy("a", "b")
              .applyInArrow(compare, "id LONG, links LONG, root LONG").checkpoint())

@@ -52,14 +52,16 @@ class OrdinalModel:
             ridge: float = 1e-4, least_link: float = 4.0) -> OrdinalModel:
         """Minimise the negative log-likelihood with Adam over all rows at once.
 
-        Features whose rows have a mean grade within ``least_link`` standard errors of the overall
-        mean keep weight 0: they would only memorise the sample.
+        Features that occur in every grade about as often as chance has it, within ``least_link``
+        standard errors, keep weight 0: they would only memorise the sample.
         """
         grade = np.asarray(grade)
         cell, row = np.concatenate(rows), np.repeat(np.arange(len(rows)), [len(r) for r in rows])
-        excess = np.bincount(cell, (grade - grade.mean())[row], FEATURES)
-        error = grade.std() * np.sqrt(np.bincount(cell, minlength=FEATURES))
-        linked = np.abs(excess)[cell] >= least_link * error[cell]
+        counts, linked = np.bincount(cell, minlength=FEATURES), np.zeros(FEATURES, bool)
+        for share, mine in ((np.mean(grade == g), grade[row] == g) for g in np.unique(grade)):
+            excess = np.bincount(cell, mine, FEATURES) - share * counts
+            linked |= np.abs(excess) > least_link * np.sqrt(share * (1 - share) * counts)
+        linked = linked[cell]
         used, cell = np.unique(cell[linked], return_inverse=True)
         row = row[linked]
         n, k = len(used), len(self.cuts)
