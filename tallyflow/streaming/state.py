@@ -6,9 +6,9 @@ file sink or table accepts appends. ``running_totals`` therefore keeps the total
 tagged with the batch id and a per-key revision number. Readers take the latest revision
 per key and never sum revisions.
 
-Before the state shuffle every input partition combines its rows per key with vectorised
-pandas, so a key holding a large share of the rows sends one row per partition, not all
-of its rows, to the task that owns its state.
+Before the state shuffle every Arrow batch combines its rows per key with vectorised pandas,
+so a key holding a large share of the rows sends one row per batch, not all of its rows, to
+the task that owns its state.
 """
 
 from __future__ import annotations
@@ -23,7 +23,8 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 def precombine(df: DataFrame, keys: Sequence[str], sums: Sequence[str], count_as: str,
                latest: str | None = None) -> DataFrame:
-    """Per input partition: sum of each ``sums`` column and row count per key (stateless).
+    """Per Arrow batch: sum of each ``sums`` column and row count per key (stateless), so that
+    memory does not grow with the keys of a partition.
 
     With ``latest``, also the largest value of that timestamp column per key, so a
     watermark can be declared after the combine with the same value as on the raw rows.
@@ -37,14 +38,10 @@ def precombine(df: DataFrame, keys: Sequence[str], sums: Sequence[str], count_as
     rules = {**{c: "sum" for c in sums + [count_as]}, **({latest: "max"} if latest else {})}
 
     def combine(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        parts = []
         for pdf in batches:
             if len(pdf):
-                g = pdf.assign(**{count_as: 1}).groupby(keys, dropna=False, sort=False)
-                parts.append(g.agg(rules).reset_index())
-        if parts:
-            both = pd.concat(parts, ignore_index=True)
-            yield both.groupby(keys, dropna=False, sort=False).agg(rules).reset_index()
+                grouped = pdf.assign(**{count_as: 1}).groupby(keys, dropna=False, sort=False)
+                yield grouped.agg(rules).reset_index()
 
     cols = [*keys, *sums] + ([latest] if latest else [])
     return df.select(*cols).mapInPandas(combine, schema)
