@@ -97,7 +97,7 @@ def plan_mix(df: DataFrame, identity: str, weights: list[float], epochs: float =
     def take(lap: Column) -> Column:
         begins = F.col("_at") + lap * F.col("source_size")
         words = F.greatest(F.lit(0), F.least(F.col("size"), F.round("target").cast("long") - begins))
-        share = begins / F.col("target")
+        share = begins / F.greatest("target", F.lit(1.0))  # a target below one takes no more than one word
         position = F.lit(None).cast("double")
         for i, _ in enumerate(weights):
             position = F.when(F.col("_turn") == i, demand_inverse(share, shapes[i % len(shapes)])).otherwise(position)

@@ -92,6 +92,12 @@ def test_mix_meets_capped_targets(spark):
         assert all(sum(t["words"] for t in takes) <= 2 * n for takes, n in zip(mine["takes"], mine["size"]))
 
 
+def test_sources_without_words_take_nothing(spark):
+    df = spark.createDataFrame([(1, "a", 0), (2, "b", 10), (3, None, 0)], "doc_id long, source string, size long")
+    got = {r["doc_id"]: r["takes"] for r in mixing.plan_mix(df, "doc_id", [3.0, 1.0]).collect()}
+    assert got[1] == got[3] == [] and sum(t["words"] for t in got[2]) == 15
+
+
 def test_demand_inverse_inverts_the_schedule(spark):
     got = spark.range(101).select(mixing.demand_inverse(F.col("id") / 100, mixing.RISING).alias("t")).toPandas()["t"]
     demand = 0.5 * got + 0.5 * got ** 2  # integral of a weight rising from 0.5 to 1.5
