@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tallyflow.functions.text import words
 from tallyflow.functions.timefn import HOUR_MS
-from tallyflow.plans.corpus import WORDS_SQL, corpus, word_counts_per_source
+from tallyflow.plans.corpus import WORDS_SQL, corpus, count_words, word_counts_per_source
 from tallyflow.plans.scores import PARSED_LOG_SQL, timed_events
 from tallyflow.sources.tables import new_work_dir
 
@@ -87,6 +87,21 @@ def keyword_index_job(spark: SparkSession, tables_dir: str, output: str | None =
     return spark.read.parquet(output)
 
 
+def autocomplete_job(spark: SparkSession, tables_dir: str, k: int = 10, output: str | None = None) -> DataFrame:
+    """The ``k`` most frequent words for every beginning a reader may have typed, the whole word included.
+
+    Ties go to the lower word in code-point order. The table is written sorted by prefix, so that a
+    lookup reads few files. Every task keeps only its own ``k`` best words of a prefix for the shuffle.
+    """
+    output = output or new_work_dir(spark, "completions")
+    typed = count_words(spark, tables_dir).select("word", "count", F.explode(F.sequence(F.lit(1), F.char_length("word"))).alias("n"))
+    best = Window.partitionBy("prefix").orderBy(F.desc("count"), "word")
+    (typed.select(F.col("word").substr(F.lit(1), F.col("n")).alias("prefix"), "word", "count")
+     .withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k).select("prefix", "rank", "word", "count")
+     .repartitionByRange("prefix", "rank").sortWithinPartitions("prefix", "rank").write.parquet(output))
+    return spark.read.parquet(output)
+
+
 # --- independent statements of the results, in DuckDB SQL -------------------------------
 
 STANDINGS_SQL = PARSED_LOG_SQL + """,
@@ -124,3 +139,9 @@ SELECT source_file, word, count, count(*) OVER (PARTITION BY word) AS documents,
        count / sum(count) OVER (PARTITION BY source_file)
        * ln((SELECT count(DISTINCT source_file) FROM per_file) / count(*) OVER (PARTITION BY word)) AS weight
 FROM per_file"""
+
+COMPLETIONS_SQL = WORDS_SQL + """,
+typed AS (SELECT substring(word, 1, n) AS prefix, word, count
+          FROM (SELECT *, unnest(range(1, len(word) + 1)) AS n FROM counts)),
+ranked AS (SELECT *, CAST(row_number() OVER (PARTITION BY prefix ORDER BY count DESC, word) AS INTEGER) AS rank FROM typed)
+SELECT prefix, rank, word, count FROM ranked WHERE rank <= 10"""

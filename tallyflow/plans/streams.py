@@ -100,11 +100,11 @@ def stream_windowed_word_count(spark: SparkSession, tables_dir: str,
                            ["count"])
 
 
-def _leaderboard_options(spark: SparkSession, tables_dir: str, root: str) -> lb.LeaderboardOptions:
+def _leaderboard_options(spark: SparkSession, tables_dir: str, root: str, **bounds: str) -> lb.LeaderboardOptions:
     dataset = "leaderboard_" + root.rsplit("-", 1)[-1]
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {dataset} LOCATION '{root}/warehouse'")
     return lb.LeaderboardOptions(topic=tables_dir, dataset=dataset,
-                                 topic_glob="score_messages.parquet")
+                                 topic_glob="score_messages.parquet", **bounds)
 
 
 def leaderboard_team_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -125,6 +125,16 @@ def leaderboard_user_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return lb.current_user_totals(spark, opts).select("user", "total_score")
 
 
+def tournament_leaderboard_job(spark: SparkSession, tables_dir: str, start: str = "2026-03-04-00-00",
+                               stop: str = "2026-03-11-00-00") -> DataFrame:
+    """Team and user standings of a tournament between two minutes (UTC), both boards run together."""
+    root = new_work_dir(spark, "tournament")
+    opts = _leaderboard_options(spark, tables_dir, root, start=start, stop=stop)
+    for query in lb.start_tournament(spark, opts, f"{root}/state", f"{root}/tables", available_now=True):
+        sinks.run_to_end(query)
+    return lb.tournament_standings(spark, opts)
+
+
 # --- independent statements of the results, in DuckDB SQL -------------------------------
 
 # Distinct messages with their payload parsed by the score log rules.
@@ -188,3 +198,11 @@ GROUP BY ws_ms, team"""
 
 LEADERBOARD_USER_TOTALS_SQL = PARSED_MESSAGES_SQL + """
 SELECT "user", CAST(sum(score) AS BIGINT) AS total_score FROM timed GROUP BY "user\""""
+
+# The default tournament runs from 2026-03-04 to 2026-03-11.
+TOURNAMENT_STANDINGS_SQL = PARSED_MESSAGES_SQL + """,
+played AS (SELECT * FROM timed WHERE ts_ms > 1772582400000 AND ts_ms < 1773187200000)
+SELECT 'team' AS board, make_timestamp(ws_ms * 1000) AS window_start, team AS name, CAST(sum(score) AS BIGINT) AS total_score
+FROM played WHERE epoch_us(publish_time) < (ws_ms + 3600000 + 7200000) * 1000 GROUP BY ws_ms, team
+UNION ALL
+SELECT 'user', TIMESTAMP '2026-03-04 00:00:00', "user", CAST(sum(score) AS BIGINT) FROM played GROUP BY "user\""""

@@ -11,9 +11,11 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tallyflow.functions.timefn import DEFAULT_START, DEFAULT_STOP, minute_param_to_millis
+from tallyflow.functions.timefn import (DEFAULT_START, DEFAULT_STOP, MINUTE_MS, minute_param_to_millis,
+                                        window_start_millis)
 from tallyflow.operators import events as ev, messages as msg
 from tallyflow.streaming import operators as sops, sinks
 from tallyflow.streaming.sources import message_stream
@@ -96,6 +98,39 @@ def start_user_leaderboard(spark: SparkSession, opts: LeaderboardOptions, state_
                                 trigger, name=f"{opts.table_prefix}_user")
 
 
+def start_tournament(spark: SparkSession, opts: LeaderboardOptions, state_dir: str, table_dir: str,
+                     available_now: bool = False, messages: DataFrame | None = None) -> tuple[StreamingQuery, StreamingQuery]:
+    """Start the team and the user board of a tournament and return their running queries.
+
+    Both publish provisional totals, each on its own cadence and to its own table, and correct them
+    with later revisions. Team totals leave out messages published once the allowed lateness has
+    passed since their window's end. That depends on the message alone, so batches don't matter.
+    """
+    opts.validate(spark)
+    events = _in_bounds(sops.message_events(_messages(spark, opts, messages)), opts)
+    width = opts.team_window_minutes * MINUTE_MS
+    closes = window_start_millis(F.col("ts_ms"), width) + width + opts.allowed_lateness_minutes * MINUTE_MS
+    in_time = events.where(F.unix_micros("publish_time") < closes * 1000)
+    boards = (("team", sops.team_window_revisions(in_time, opts.team_window_minutes), opts.team_table(), opts.team_update_minutes),
+              ("user", sops.user_revisions(events), opts.user_table(), opts.user_update_minutes))
+    team, user = [sinks.start_to_table(revisions, table, f"{table_dir}/{board}", f"{state_dir}/{board}",
+                                       None if available_now else f"{minutes} minutes", name=f"{opts.table_prefix}_{board}")
+                  for board, revisions, table, minutes in boards]
+    return team, user
+
+
+def tournament_standings(spark: SparkSession, opts: LeaderboardOptions) -> DataFrame:
+    """Current totals of both boards: ``board, window_start, name, total_score``.
+
+    A user's window is the whole tournament.
+    """
+    team = sinks.latest_of(spark.table(opts.team_table()), ["window_start", "team"], ["total_score"])
+    start = F.timestamp_millis(F.lit(minute_param_to_millis(opts.start)))
+    return team.select(F.lit("team").alias("board"), "window_start", F.col("team").alias("name"), "total_score").unionByName(
+        current_user_totals(spark, opts).select(F.lit("user").alias("board"), start.alias("window_start"),
+                                                F.col("user").alias("name"), "total_score"))
+
+
 def start_periodic_revisions(messages: DataFrame, folder: str, state_dir: str, team_every: str = "5 minutes",
                              user_every: str = "10 minutes") -> tuple[StreamingQuery, StreamingQuery]:
     """Start both boards on their own cadence and return their running queries.
