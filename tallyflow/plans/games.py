@@ -12,8 +12,9 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyflow.functions.timefn import HOUR_MS, MINUTE_MS, window_start_millis
+from tallyflow.operators.events import upload_fingerprints
 from tallyflow.plans.messages import message_events
-from tallyflow.plans.scores import PARSED_LOG_SQL, score_lines, timed_events, upload_fingerprints
+from tallyflow.plans.scores import PARSED_LOG_SQL, score_lines, timed_events
 from tallyflow.plans.streams import PARSED_MESSAGES_SQL
 from tallyflow.sources.tables import new_work_dir
 

@@ -192,27 +192,13 @@ def team_switch_report(spark: SparkSession, tables_dir: str) -> DataFrame:
             .select("user", "teams", "team", "events", "first_seen", "last_seen"))
 
 
-def upload_fingerprints(lines: DataFrame) -> DataFrame:
-    """``source_file, lines, copy_group`` per log file; files of equal numbered lines share a group.
-
-    The group comes from the line count and the sums of two independent hashes of line number
-    and text, so the order of the rows does not matter and they are combined before the shuffle.
-    """
-    h1 = F.xxhash64("line_no", "line")
-    h2 = F.hash("line", "line_no").cast("bigint")
-    per_file = lines.groupBy("source_file").agg(
-        F.count(F.lit(1)).alias("lines"),
-        F.sum(h1.cast("decimal(38,0)")).alias("_h1"), F.sum(h2).alias("_h2"))
-    return per_file.select("source_file", "lines", F.sha2(F.concat_ws(":", "lines", "_h1", "_h2"), 256).alias("copy_group"))
-
-
 def retry_copy_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Log files whose lines exactly repeat another file's (re-uploaded copies).
 
     One row per file of a group with more than one file: ``source_file, lines, copy_group,
     files_in_group``. No pairs are formed, so a large group costs one row per file.
     """
-    per_file = upload_fingerprints(score_lines(spark, tables_dir))
+    per_file = ev.upload_fingerprints(score_lines(spark, tables_dir))
     groups = per_file.groupBy("copy_group").agg(F.count(F.lit(1)).alias("files_in_group")) \
         .where(F.col("files_in_group") > 1)
     return per_file.join(groups, "copy_group").select("source_file", "lines", "copy_group",

@@ -14,30 +14,28 @@ def scan_text(spark: SparkSession, path: str, **options: str) -> DataFrame:
 
     Lines break at LF, CR or CRLF, the break is not part of the line, blank lines are kept
     and nothing is treated as a header. Partition columns of a partitioned folder follow.
-
-    ``line_no`` is exact and 1-based per file without sending a file to one task: every
-    split of a file is read by one task in order, so a row's position inside its split is
-    its id minus the split's smallest id, and a small per-split summary (one row per
-    split) gives the lines of all earlier splits of the same file.
     """
     raw = spark.read.options(**options).text(path)
-    parts = [c for c in raw.columns if c != "value"]
-    rows = raw.select(
+    return number_lines(raw.select(
         F.col("_metadata.file_path").alias("source_file"),
-        F.col("_metadata.file_block_start").alias("_block"),
-        F.monotonically_increasing_id().alias("_rid"),
-        F.col("value").alias("line"),
-        *parts,
-    )
-    blocks = rows.groupBy("source_file", "_block").agg(
-        F.min("_rid").alias("_first"), F.count(F.lit(1)).alias("_n"))
-    earlier = Window.partitionBy("source_file").orderBy("_block") \
-        .rowsBetween(Window.unboundedPreceding, -1)
-    blocks = blocks.withColumn("_before", F.coalesce(F.sum("_n").over(earlier), F.lit(0)))
-    numbered = rows.join(blocks.select("source_file", "_block", "_first", "_before"),
-                         ["source_file", "_block"])
-    line_no = (F.col("_rid") - F.col("_first") + F.col("_before") + 1).cast("bigint")
-    return numbered.select("source_file", line_no.alias("line_no"), "line", *parts)
+        F.col("_metadata.file_block_start").alias("block"),
+        F.monotonically_increasing_id().alias("row"),
+        F.col("value").alias("line"), *[c for c in raw.columns if c != "value"]))
+
+
+def number_lines(rows: DataFrame) -> DataFrame:
+    """Replace ``block`` and ``row`` by ``line_no``, exact and 1-based per ``source_file``.
+
+    No file is sent to one task for this: every split of a file (``block``: its first byte) is
+    read by one task in order, so a line's position inside its split is its ``row`` minus the
+    split's smallest one, and a summary with one row per split gives the lines before it.
+    """
+    blocks = rows.groupBy("source_file", "block").agg(F.min("row").alias("_first"), F.count(F.lit(1)).alias("_n"))
+    earlier = Window.partitionBy("source_file").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    blocks = blocks.withColumn("_before", F.coalesce(F.sum("_n").over(earlier), F.lit(0))).drop("_n")
+    line_no = (F.col("row") - F.col("_first") + F.col("_before") + 1).cast("bigint")
+    return rows.join(blocks, ["source_file", "block"]).select(
+        "source_file", line_no.alias("line_no"), *[c for c in rows.columns if c not in ("source_file", "block", "row")])
 
 
 def write_text(df: DataFrame, path: str, line: str = "line", overwrite: bool = False) -> None:

@@ -1,9 +1,8 @@
-"""Streaming sources: message tables, Parquet tables and plain text files arriving in a folder."""
+"""Streaming sources: message tables and other Parquet files arriving in a folder."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tallyflow.sources.tables import SCORE_MESSAGES
 
@@ -27,26 +26,3 @@ def message_stream(spark: SparkSession, folder: str, glob: str | None = "score_m
     be used in its place by the operators downstream.
     """
     return table_stream(spark, folder, SCORE_MESSAGES, glob, max_files_per_trigger)
-
-
-LINE_BREAK = r"\r\n|\r|\n"
-
-
-def text_file_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None
-                     ) -> DataFrame:
-    """Lines of text files as they arrive: ``source_file, line_no, line``.
-
-    Each new file is read once (the checkpoint remembers it). A file is split into lines
-    at LF, CR or CRLF inside the micro-batch, so line numbers are exact; a final line
-    break does not start an extra empty line. Intended for log files of bounded size.
-    """
-    reader = spark.readStream
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    files = reader.text(path, wholetext=True).select(F.col("_metadata.file_path").alias("source_file"),
-                                     F.col("value").alias("text"))
-    parts = F.split(F.col("text"), LINE_BREAK)
-    ends_with_break = F.col("text").rlike(r"(\r\n|\r|\n)\z")
-    lines = F.when(ends_with_break, F.slice(parts, 1, F.size(parts) - 1)).otherwise(parts)
-    return files.select("source_file", F.posexplode(lines).alias("pos", "line")).select(
-        "source_file", (F.col("pos") + 1).cast("bigint").alias("line_no"), "line")

@@ -2,7 +2,7 @@
 
 import pytest
 
-from tallyflow.plans import corpus as C, messages as M, outputs as O, scores as S, streams as St
+from tallyflow.plans import corpus as C, games as G, messages as M, outputs as O, scores as S, streams as St
 
 from .conftest import assert_same_rows, duck
 
@@ -35,6 +35,8 @@ BATCH = [
     (O.user_score_job, O.USER_TOTAL_LINES_SQL), (O.hourly_team_score_job, O.HOURLY_TEAM_LINES_SQL),
     (O.team_score_table_job, O.HOURLY_TEAM_TABLE_TWICE_SQL), (O.append_to_table, O.EVENTS_TWICE_SQL),
     (O.write_text_shards, C.COUNT_LINES_SQL), (O.write_window_folders, O.WINDOW_FOLDER_LINES_SQL),
+    (G.fair_team_score_job, G.FAIR_TEAM_SCORES_SQL), (G.user_session_job, G.USER_SESSIONS_SQL),
+    (G.score_reconciliation_job, G.DISAGREEING_TEAM_HOURS_SQL),
 ]
 
 STREAMS = [
@@ -46,6 +48,7 @@ STREAMS = [
     (St.stream_windowed_word_count, C.TEN_MINUTE_WORD_COUNTS_SQL),
     (St.leaderboard_team_job, St.CLOSED_TEAM_WINDOWS_SQL),
     (St.leaderboard_user_job, St.LEADERBOARD_USER_TOTALS_SQL),
+    (St.tournament_leaderboard_job, St.TOURNAMENT_STANDINGS_SQL),
 ]
 
 

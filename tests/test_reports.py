@@ -11,7 +11,7 @@ from .conftest import assert_same_rows, duck
 
 REPORTS = [(R.team_standings_by_day, R.STANDINGS_SQL), (R.daily_user_retention, R.RETENTION_SQL),
            (R.feed_gap_report, R.FEED_GAPS_SQL), (R.word_pair_association, R.WORD_PAIRS_SQL),
-           (R.keyword_index_job, R.KEYWORDS_SQL)]
+           (R.keyword_index_job, R.KEYWORDS_SQL), (R.autocomplete_job, R.COMPLETIONS_SQL)]
 
 
 @pytest.mark.parametrize("query,sql", REPORTS, ids=[q.__name__ for q, _ in REPORTS])

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tallyflow.sources.tables import new_work_dir
 from tallyflow.streaming import operators as sops, sinks
-from tallyflow.streaming.sources import message_stream, text_file_stream
+from tallyflow.streaming.sources import message_stream
 
 MIN = 60_000
 
@@ -86,15 +86,64 @@ def test_dedup_and_running_totals_survive_a_restart(spark):
     assert revs.where(F.col("batch_id").isNull()).count() == 0
 
 
-def test_text_file_stream_numbers_lines(spark):
-    root = new_work_dir(spark, "t-files")
-    os.makedirs(_local(root + "/in"))
-    with open(os.path.join(_local(root + "/in"), "a.csv"), "w", newline="") as fh:
-        fh.write("x,t,1,5\r\nheader\n\ny,t,2,6\n")
-    lines = text_file_stream(spark, root + "/in")
-    sinks.run_to_end(sinks.start_to_folder(lines, root + "/out", root + "/ck"))
-    got = sorted((r["line_no"], r["line"]) for r in sinks.read_folder(spark, root + "/out").collect())
-    assert got == [(1, "x,t,1,5"), (2, "header"), (3, ""), (4, "y,t,2,6")]
+def test_tournament_resumes_and_leaves_out_messages_after_the_close(spark):
+    from tallyflow.streaming import leaderboard as lb
+    root = new_work_dir(spark, "t-tournament")
+    # Made-up messages, published one second after each other late in hour 0 of the event times' day.
+    _messages(root + "/in", [[("1", "ann", "red", 1, 10), ("1", "ann", "red", 1, 10)], [("2", "bo", "red", 2, 20)]])
+    spark.sql(f"CREATE DATABASE cup_{root[-12:]} LOCATION '{root}/db'")
+    opts = lb.LeaderboardOptions(topic=root + "/in", dataset=f"cup_{root[-12:]}", start="1970-01-01-00-00", stop="1970-01-01-05-00")
+    def run():
+        for query in lb.start_tournament(spark, opts, root + "/state", root + "/tables", available_now=True):
+            sinks.run_to_end(query)
+        return {(r["board"], r["name"]): r["total_score"] for r in lb.tournament_standings(spark, opts).collect()}
+    assert run() == {("user", "ann"): 1, ("user", "bo"): 2}  # published in 2023, long after the window closed
+    pdf = pd.read_parquet(_local(root + "/in/b000.parquet")).iloc[:2].reset_index(drop=True)
+    pdf["message_id"] = ["3", "4"]
+    # The window ends at minute 60 and closes at minute 180: one message just makes it.
+    pdf["publish_time"] = pd.to_datetime([180 * MIN - 1, 180 * MIN], unit="ms", utc=True)
+    pdf.to_parquet(_local(root + "/in/b003.parquet"), coerce_timestamps="us")
+    assert run() == {("user", "ann"): 3, ("user", "bo"): 2, ("team", "red"): 1}
+
+
+def _log_file(folder, name, text):
+    os.makedirs(_local(folder), exist_ok=True)
+    with open(os.path.join(_local(folder), name), "w", newline="") as fh:
+        fh.write(text)
+
+
+def test_log_files_are_numbered_across_splits(spark):
+    from tallyflow.streaming import logfiles
+    root = new_work_dir(spark, "t-splits")
+    _log_file(root + "/in", "a.csv", "".join(f"u{i},t,{i},5\r\n" for i in range(1, 2001)))
+    old = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "4096")
+    try:
+        sinks.run_to_end(logfiles.start_log_intake(spark, root + "/in", root + "/lines", root + "/state"))
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", old)
+    assert sinks.read_folder(spark, root + "/lines").select("block").distinct().count() > 4
+    lines = logfiles.stored_lines(spark, root + "/lines")
+    assert lines.count() == 2000 and lines.where("line_no = score AND user = concat('u', line_no)").count() == 2000
+
+
+def test_uploads_load_once_and_rejects_are_quarantined(spark):
+    from tallyflow.streaming import logfiles
+    root = new_work_dir(spark, "t-uploads")
+    text = "user,team,score\nann,red,1,5\r\n\nbo,red,x,6\nann,red,1,5\ncy,red,2,-1\n"  # made-up log
+    def run():
+        sinks.run_to_end(logfiles.start_log_intake(spark, root + "/in", root + "/lines", root + "/state"))
+        events, rejected = logfiles.load_uploads(spark, root + "/lines", root + "/tables")
+        return (sorted((str(r["event_day"]), r["user"], r["score"]) for r in events.collect()),
+                sorted((r["line_no"], r["reason"]) for r in rejected.collect()))
+    _log_file(root + "/in", "b.csv", text)
+    once = ([("1970-01-01", "ann", 1)] * 2,
+            [(1, "bad_score"), (3, "missing_field"), (4, "bad_score"), (6, "time_out_of_range")])
+    assert run() == once
+    _log_file(root + "/in", "a-copy.csv", text)  # a copy whose name comes first, in a later run
+    assert run() == once
+    _log_file(root + "/in", "c.csv", "ann,red,1,5\n")
+    assert run() == ([*once[0], ("1970-01-01", "ann", 1)], once[1])
 
 
 def _running(spark, folder, out, state):
