@@ -68,7 +68,7 @@ def late_by_publish_order(events: DataFrame, lateness_ms: int = 2 * HOUR_MS,
     at or before that watermark.
     """
     base = events.select("message_id", "publish_time", "team", "ts_ms")
-    ranked = exclusive_running_max(base, ["publish_time", "message_id"], "ts_ms", "_prev")
+    ranked = exclusive_running_max(base, ["publish_time", "message_id"], "ts_ms", F.unix_seconds("publish_time"), "_prev")
     start = window_start_millis(F.col("ts_ms"), window_ms)
     wm = F.col("_prev") - F.lit(lateness_ms)
     return (ranked.where((start + F.lit(window_ms)) <= wm)

@@ -1,63 +1,34 @@
-"""Running maximum over a global order, computed without a single-partition window.
-
-The rows are range-partitioned on the order, so partition ``i`` holds a contiguous slice
-that precedes partition ``i + 1``. Each partition computes its local running maximum with
-vectorised numpy; a summary with one row per partition gives the maximum of all earlier
-partitions. The summary has exactly as many rows as there are partitions, so it is
-broadcast with a known size.
-"""
+"""Running maximum over a global order, without sorting all rows in one task."""
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 
-import numpy as np
-import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
+
+#: Successive blocks whose maxima one task runs over.
+CHUNK_BLOCKS = 3600
 
 
-def exclusive_running_max(df: DataFrame, order: Sequence[str], value: str,
-                          out: str = "prev_max", partitions: int | None = None) -> DataFrame:
+def exclusive_running_max(df: DataFrame, order: Sequence[str], value: str, block: Column,
+                          out: str = "prev_max") -> DataFrame:
     """Add ``out`` = max of ``value`` over all rows strictly before each row in ``order``.
 
-    ``order`` must be a total order (unique per row); the first row gets null. ``value``
-    must be a non-null integral column.
+    ``order`` must be a total order (unique per row); the first row gets null. ``block`` is an
+    integer that never falls along that order, such as the second of a time. Rows are sorted inside
+    their block only. What came before it follows from one maximum per block, run over chunk by
+    chunk, and one per chunk of ``CHUNK_BLOCKS`` blocks.
     """
-    n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    ranged = (df.repartitionByRange(n, *order)
-              .sortWithinPartitions(*order)
-              .withColumn("_part", F.spark_partition_id()))
-    schema = T.StructType(ranged.schema.fields + [T.StructField("_local", T.LongType())])
-    local_name = value
-
-    def running(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        carried = None
-        for pdf in batches:
-            vals = pdf[local_name].to_numpy(dtype=np.int64)
-            if len(vals) == 0:
-                continue
-            run = np.maximum.accumulate(vals)
-            prev = np.empty_like(vals)
-            prev[1:] = run[:-1]
-            mask = np.zeros(len(vals), dtype=bool)
-            if carried is None:
-                prev[0] = 0
-                mask[0] = True
-                carried = int(run[-1])
-            else:
-                prev[0] = carried
-                prev[1:] = np.maximum(prev[1:], carried)
-                carried = max(carried, int(run[-1]))
-            yield pdf.assign(_local=pd.arrays.IntegerArray(prev, mask))
-
-    # Range bounds are sampled per exchange; checkpointing the numbered rows to the shared
-    # folder lets the rows and the summary read one materialised copy, so they agree on
-    # partition numbers even if a stage is recomputed.
-    local = ranged.mapInPandas(running, schema).checkpoint(eager=True)
-    summary = local.groupBy("_part").agg(F.max(value).alias("_part_max"))
-    before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
-    summary = summary.select("_part", F.max("_part_max").over(before).alias("_earlier"))
-    joined = local.join(F.broadcast(summary), "_part", "left")
-    return joined.withColumn(out, F.greatest("_local", "_earlier")).drop("_part", "_local", "_earlier")
+    earlier = (Window.unboundedPreceding, -1)
+    rows = df.withColumn("_block", block)
+    blocks = (rows.groupBy("_block").agg(F.max(value).alias("_max"))
+              .withColumn("_chunk", F.floor(F.col("_block") / CHUNK_BLOCKS)))
+    chunks = blocks.groupBy("_chunk").agg(F.max("_max").alias("_max")).select(
+        "_chunk", F.max("_max").over(Window.orderBy("_chunk").rowsBetween(*earlier)).alias("_chunks_before"))
+    in_chunk = Window.partitionBy("_chunk").orderBy("_block").rowsBetween(*earlier)
+    before = (blocks.withColumn("_blocks_before", F.max("_max").over(in_chunk)).join(chunks, "_chunk")
+              .select("_block", F.greatest("_blocks_before", "_chunks_before").alias("_before")))
+    in_block = Window.partitionBy("_block").orderBy(*order).rowsBetween(*earlier)
+    return (rows.withColumn("_inside", F.max(value).over(in_block)).join(before, "_block")
+            .withColumn(out, F.greatest("_inside", "_before")).drop("_block", "_inside", "_before"))

@@ -78,7 +78,8 @@ def team_totals_upsert(spark: SparkSession, tables_dir: str, table: str | None =
     table = table or "team_totals_" + base.rsplit("-", 1)[-1]
     existing = latest_team_revisions(spark, tables_dir).select("team", "window_start", "total_score")
     replace_table_contents(existing, table, base, "0")
-    fresh = message_team_totals(spark, tables_dir)
+    message_team_totals(spark, tables_dir).write.parquet(f"{base}/fresh")
+    fresh = spark.read.parquet(f"{base}/fresh")
     for version in ("1", "2"):
         current = spark.table(table)
         merged = revisions.merge_by_key(current, fresh, ["window_start", "team"], ["total_score"])

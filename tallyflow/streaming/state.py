@@ -55,11 +55,8 @@ def running_totals(df: DataFrame, keys: Sequence[str], sums: Sequence[str], coun
     With ``lateness`` (a delay such as ``"120 minutes"``; needs the ``event_time`` column
     and a window key given by ``window_start_ms`` / ``window_ms``) the watermark is the
     largest event time seen minus the delay; rows of a window whose end is at or before
-    the current watermark are dropped, and a closed window's state is removed when rows
-    for it arrive. No timeout is used: a processing-time timeout would keep scheduling
-    empty batches, so a stream run to the end of its input would never stop. State
-    therefore holds one small row per (window, key) seen, which grows with the time span
-    times the number of keys, not with the number of events.
+    the current watermark are dropped. State holds one small row per key of the windows still
+    open: an event-time timeout removes the others. Without ``lateness`` every key stays.
     """
     keys, sums = list(keys), list(sums)
     drop_closed_windows = lateness is not None
@@ -83,6 +80,9 @@ def running_totals(df: DataFrame, keys: Sequence[str], sums: Sequence[str], coun
     def update(key: tuple, pdfs: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
         from pyspark import TaskContext
 
+        if state.hasTimedOut:
+            state.remove()
+            return
         closed = False
         if drop_closed_windows:
             end = int(key[start_pos]) + int(window_ms)
@@ -98,6 +98,8 @@ def running_totals(df: DataFrame, keys: Sequence[str], sums: Sequence[str], coun
         prev = list(state.get) if state.exists else [0] * (len(value_cols) + 1)
         new = [prev[i] + add[i] for i in range(len(value_cols))] + [prev[-1] + 1]
         state.update(tuple(new))
+        if drop_closed_windows:
+            state.setTimeoutTimestamp(end)
         prop = TaskContext.get().getLocalProperty("streaming.sql.batchId")
         row = {n: [k] for n, k in zip(names, key)}
         row.update({c: [v] for c, v in zip(value_cols, new[:-1])})
@@ -105,5 +107,6 @@ def running_totals(df: DataFrame, keys: Sequence[str], sums: Sequence[str], coun
         row["batch_id"] = [int(prop) if prop is not None else None]
         yield pd.DataFrame(row)
 
+    timeout = GroupStateTimeout.EventTimeTimeout if drop_closed_windows else GroupStateTimeout.NoTimeout
     return combined.groupBy(*keys).applyInPandasWithState(update, out_schema, state_schema,
-                                                          "append", GroupStateTimeout.NoTimeout)
+                                                          "append", timeout)

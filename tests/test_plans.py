@@ -16,6 +16,7 @@ def _plan(df) -> str:
     S.parse_score_log, S.sum_scores_by_user, S.team_window_totals, S.hourly_active_users,
     S.user_leaderboard_top_k, S.team_rank_per_window, C.count_words, C.top_words,
     C.windowed_word_counts, C.line_length_stats, M.arrival_delay_by_hour, M.latest_team_revisions,
+    M.late_message_report,
 ], ids=lambda q: q.__name__)
 def test_no_python_in_plan(spark, small_dir, query):
     plan = _plan(query(spark, small_dir))

@@ -64,6 +64,19 @@ def test_lateness_drops_rows_of_closed_windows(spark):
     assert latest[(0, "red")] in (5, 21)
 
 
+def test_closed_windows_leave_the_state(spark):
+    root = new_work_dir(spark, "t-levels")
+    # Made-up messages: one an hour for half a day, each in a batch of its own.
+    _messages(root + "/in", [[(str(i), "ann", "red", 1, 60 * i + 1)] for i in range(12)])
+    from tallyflow.operators import events as ev, messages as msg
+    stream = message_stream(spark, root + "/in", None, 1)
+    events = ev.with_event_time(ev.in_time_range(msg.parse_messages(stream)))
+    query = sinks.start_to_folder(sops.team_window_revisions(events, 60, lateness_minutes=120), root + "/out", root + "/ck")
+    sinks.run_to_end(query)
+    assert query.lastProgress["stateOperators"][0]["numRowsTotal"] <= 4
+    assert sinks.read_folder(spark, root + "/out").count() == 12
+
+
 def test_dedup_and_running_totals_survive_a_restart(spark):
     root = new_work_dir(spark, "t-restart")
     first = [[("1", "ann", "red", 1, 10), ("1", "ann", "red", 1, 10), ("2", "bob", "red", 2, 11)]]
