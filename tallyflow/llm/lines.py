@@ -1,16 +1,17 @@
 """Removing passages of whole lines that repeat earlier ones.
 
-A passage is a run of lines with at least a given number of words. From every line the shortest
-such run is a window; its lowest line hash is a fingerprint that equal windows share. Positions
-are joined on fingerprints, the windows around matching positions are compared, and overlapping
-matches grow into maximal runs, of which all but the first are deleted.
+A passage is a run of lines with at least a given number of words. Its windows are the shortest
+such runs from each line on and up to each line; together the windows inside a passage cover all
+of it, so matching windows grow into maximal equal runs. The lowest line hash of a window is a
+fingerprint that equal windows share. Positions are joined on fingerprints, the windows around
+matching positions are compared, and of every repeated run all but the first are deleted.
 """
 
 from __future__ import annotations
 
+from collections import deque
 from collections.abc import Iterator
 
-import numpy as np
 import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame, Window
@@ -20,6 +21,7 @@ from tallyflow.llm.common import staged
 
 #: Rows of one output batch, at least.
 BATCH_WINDOWS = 1 << 16
+_FACTOR, _MASK = 0x9E3779B97F4A7C15, (1 << 64) - 1
 
 
 def line_windows(text: str | None, min_words: int) -> Iterator[tuple[int, int, int, int, int]]:
@@ -28,19 +30,31 @@ def line_windows(text: str | None, min_words: int) -> Iterator[tuple[int, int, i
     words = [len(line.split()) for line in lines]
     if sum(words) < min_words:
         return
-    hashes = np.array([xxhash.xxh64_intdigest(line) for line in lines], np.uint64).view(np.int64)
-    last, held = -1, 0
-    for first, own in enumerate(words):
-        while held < min_words and last + 1 < len(lines):
-            last += 1
-            held += words[last]
+    hashes = [xxhash.xxh64_intdigest(line) for line in lines]
+    # Polynomial hashes of the first lines give that of any window in one step, however long it is.
+    sums, powers = [0], [1]
+    for own in hashes:
+        sums.append((sums[-1] * _FACTOR + own) & _MASK)
+        powers.append(powers[-1] * _FACTOR & _MASK)
+    lowest: deque[int] = deque()  # lines with no lower hash between them and the last line
+    first = new = held = 0
+    for last, more in enumerate(words):
+        while lowest and hashes[lowest[-1]] > hashes[last]:
+            lowest.pop()
+        lowest.append(last)
+        held += more
         if held < min_words:
-            return
-        if own:
-            run = hashes[first:last + 1]
-            at = int(run.argmin())
-            yield first, last, int(run[at]), first + at, xxhash.xxh64_intdigest(run.tobytes()) - (1 << 63)
-        held -= own
+            continue
+        while held - words[first] >= min_words:
+            held -= words[first]
+            first += 1
+        # The shortest run up to this line, and those from earlier lines on that end here.
+        for start in range(min(new, first), first + 1):
+            while lowest[0] < start:
+                lowest.popleft()
+            content = (sums[last + 1] - sums[start] * powers[last + 1 - start]) & _MASK
+            yield start, last, hashes[lowest[0]] - (1 << 63), lowest[0], content - (1 << 63)
+        new = first + 1
 
 
 def _windows(df: DataFrame, identity: str, text: str, min_words: int) -> DataFrame:
@@ -70,7 +84,7 @@ def _windows(df: DataFrame, identity: str, text: str, min_words: int) -> DataFra
 def repeated_runs(df: DataFrame, identity: str, text: str = "text", min_words: int = 50) -> DataFrame:
     """(``id``, ``runs``): per document its maximal repeated runs as sorted (``first``, ``last``) line numbers from 0.
 
-    A line is in a run if a window that covers it also starts earlier: in a document of smaller
+    A line is in a run if any passage that covers it also starts earlier: in a document of smaller
     identity, or further up in the same one. Lines are compared without surrounding white space.
     """
     windows = staged(_windows(df, identity, text, min_words), "windows")

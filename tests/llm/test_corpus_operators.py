@@ -119,21 +119,42 @@ def test_repeated_strings_equal_brute_force(docs, length):
         assert got[doc_id]["n_spans"] == sum(i - 1 not in gone for i in gone)
 
 
-def test_repeated_lines_equal_brute_force(docs):
-    got = {r["doc_id"]: r for r in lines.drop_repeated_lines(docs, "doc_id", min_words=10).collect()}
-    seen, texts = set(), texts_of(docs)
+def without_repeated_runs(texts, min_words):
+    """Lines kept and number removed per document, from comparing every run of enough words with all before it."""
+    seen, kept = set(), {}
     for doc_id, text in sorted(texts.items()):
         split, gone = (text or "").split("\n"), set()
-        for first, last, *_ in lines.line_windows(text, 10):
-            run = tuple(x.encode().strip() for x in split[first:last + 1])
-            gone |= set(range(first, last + 1)) if run in seen else set()
-            seen.add(run)
-        want = "\n".join(x for i, x in enumerate(split) if i not in gone)
-        assert (got[doc_id]["text"] or "") == want and got[doc_id]["n_removed"] == len(gone)
+        for first in range(len(split)):
+            for last in range(first, len(split)):
+                run = tuple(x.strip() for x in split[first:last + 1])
+                if sum(len(x.split()) for x in run) >= min_words:
+                    gone |= set(range(first, last + 1)) if run in seen else set()
+                    seen.add(run)
+        kept[doc_id] = "\n".join(x for i, x in enumerate(split) if i not in gone), len(gone)
+    return kept
+
+
+def test_repeated_lines_equal_brute_force(docs):
+    got = {r["doc_id"]: r for r in lines.drop_repeated_lines(docs, "doc_id", min_words=10).collect()}
+    texts = texts_of(docs)
+    assert {i: (r["text"] or "", r["n_removed"]) for i, r in got.items()} == without_repeated_runs(texts, 10)
     assert got[0]["text"] is None and got[0]["shard"] == "kept?" and got[5]["text"] == ""
     assert got[9]["text"] == texts[9].split("\n")[1]
 
 
+def test_repeated_lines_go_to_the_end_of_the_passage(spark):
+    # Made-up lines of 0 to 12 words; documents are stretches of a few shared ones, cut and joined at random.
+    rng = random.Random(8)
+    pool = [" ".join(f"w{i}x{j}" for j in range(rng.choice([0, 1, 3, 6, 12]))) for i in range(40)]
+    texts = {0: "\n".join(["a " * 12, "b " * 8]), 1: "\n".join(["a " * 12, "b " * 8]), 2: "\n".join(["new", "a " * 12, "b " * 8, "", "end"])}
+    for i in range(3, 60):
+        cuts = [(at, at + rng.randint(1, 8)) for at in rng.choices(range(40), k=3)]
+        texts[i] = "\n".join(x for a, b in cuts for x in pool[a:b])
+    got = lines.drop_repeated_lines(spark.createDataFrame(list(texts.items()), "doc_id long, text string"), "doc_id", min_words=10).collect()
+    assert {r["doc_id"]: (r["text"], r["n_removed"]) for r in got} == without_repeated_runs(texts, 10)
+    assert {r["doc_id"]: r["text"] for r in got if r["doc_id"] < 3} == {0: texts[0], 1: "", 2: "new\n\nend"}
+
+
 def test_components_of_paths_stars_and_loops(spark):
     edges = [(i, i + 1) for i in range(1, 60)] + [(100, i) for i in range(101, 160)] + [(200, 200), (300, 299), (299, 300)]
     got = {r["node"]: r["root"] for r in connected_components(spark.createDataFrame(edges, "a long, b long")).collect()}
