@@ -33,23 +33,38 @@ reply replies respond share sharing sidebar signup skip social sponsor sponsored
 widget alert complementary contentinfo hidden""".split())
 # Tags and attribute words of the article itself.
 ARTICLE = frozenset("article main articlebody entry post story".split())
+# Tags and attribute words of parts that may outweigh the article without holding it.
+ASIDES = frozenset("nav footer aside dialog menu search comment comments reply replies respond".split())
 
 _TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)|<(script|style|noscript|template|textarea|title|svg|iframe|object|button|select)\b.*?(?:</\1\s*>|\Z)"
     r"|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']++|\"[^\"]*+\"|'[^']*+')*+|[^>]*)>", re.S | re.I)
-_ATTRIBUTE = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))|\b(hidden)\b(?!\s*-)", re.I)
-_WORDS = re.compile(r"[A-Za-z]+")
+_ATTRIBUTE = re.compile(r"([^\s=\"'/]+)(?:\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"']+)))?")
+_WORDS = re.compile(r"overflow-(?:[xy]-)?hidden|[a-z]+")
 N_FEATURES = 10
 
 
+def mark_words(tag: str, attributes: str | None) -> set[str]:
+    """The tag, the words of its class, id and role, and ``hidden`` if that is an attribute of its own."""
+    words = {tag}
+    for name, *values in _ATTRIBUTE.findall(attributes or ""):
+        name = name.lower()
+        if name in ("class", "id", "role"):
+            words.update(_WORDS.findall("".join(values).lower()))
+        elif name == "hidden":
+            words.add(name)
+    return words
+
+
 class Page:
     """Block elements of a page in document order, and its text blocks."""
 
     def __init__(self, source: str):
-        self.parent, self.depth, self.marks = [-1], [0], [(0, 0)]
+        self.parent, self.depth = [-1], [0]
         self.blocks: list[tuple[int, str]] = []
         self.own, self.linked = [0], [0]
         tags, stack, parts, links, at = [""], [0], [], 0, 0
+        words: list[set[str]] = [set()]
 
         def flush() -> None:
             text = "".join(parts)
@@ -83,12 +98,7 @@ class Page:
                     # A paragraph ends where the next block begins, a list item at the next one.
                     if tags[stack[-1]] == "p" or tag == tags[stack[-1]] and tag in ("li", "dt", "dd", "tr", "td", "th"):
                         stack.pop()
-                    words = {tag}
-                    if match[4]:
-                        for found in _ATTRIBUTE.findall(match[4]):
-                            words.update(_WORDS.findall("".join(found).lower()))
-                    up = self.marks[stack[-1]]
-                    self.marks.append((up[0] + (not words.isdisjoint(FURNITURE)), up[1] + (not words.isdisjoint(ARTICLE))))
+                    words.append(mark_words(tag, match[4]))
                     self.parent.append(stack[-1])
                     self.depth.append(len(stack))
                     self.own.append(0)
@@ -102,6 +112,50 @@ class Page:
                 parts.append(" ")
         add_text(source[at:])
         flush()
+        self.marks = self._marks(tags, words)
+
+    def _marks(self, tags: list[str], words: list[set[str]]) -> list[tuple[int, int]]:
+        """How many furniture and article marks each node has, with those of the nodes around it.
+
+        Furniture words on what holds most of the article, such as a body of class ``no-sidebar``
+        or a form around the whole page, say nothing about the text inside and do not count.
+        """
+        furniture = [not w.isdisjoint(FURNITURE) for w in words]
+        article = [not w.isdisjoint(ARTICLE) for w in words]
+        if any(furniture):
+            wraps = self._holds_most(tags, words, [a and not f for a, f in zip(article, furniture)])
+            furniture = [f and not w for f, w in zip(furniture, wraps)]
+        marks = [(0, 0)]
+        for node in range(1, len(tags)):
+            up = marks[self.parent[node]]
+            marks.append((up[0] + furniture[node], up[1] + article[node]))
+        return marks
+
+    def _summed(self, values: list[int]) -> list[int]:
+        """The sum of ``values`` over the subtree of each node."""
+        total = values[:]
+        for node in range(len(total) - 1, 0, -1):
+            total[self.parent[node]] += total[node]
+        return total
+
+    def _holds_most(self, tags: list[str], words: list[set[str]], article: list[bool]) -> list[bool]:
+        """Whether each node holds most of the article element's text, or of the page's if none is marked."""
+        n = len(tags)
+        heads = self._summed([tag == "h1" for tag in tags])
+        # Links, and asides without the page's heading, do not make an article.
+        aside = [False] * n
+        for node in range(1, n):
+            aside[node] = aside[self.parent[node]] or not heads[node] and tags[node] != "body" and not words[node].isdisjoint(ASIDES)
+        plain = [0 if out else max(0, own - linked) for own, linked, out in zip(self.own, self.linked, aside)]
+        total = self._summed(plain)
+        centre = max((node for node in range(n) if article[node]), key=total.__getitem__, default=0)
+        if 10 * total[centre] < total[0]:
+            centre = 0
+        inside = [centre == 0] * n
+        for node in range(max(centre, 1), n):
+            inside[node] = node == centre or inside[self.parent[node]]
+        held = self._summed([p if i else 0 for p, i in zip(plain, inside)])
+        return [2 * h > total[centre] for h in held]
 
     def features(self) -> list[tuple[float, ...]]:
         """``N_FEATURES`` numbers for each node."""

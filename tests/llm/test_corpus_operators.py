@@ -256,6 +256,30 @@ def test_main_text_of_marked_pages(spark):
     assert got[60] == got[61] == got[62] == "" and got[63] in ("", "< 5 & > 3")
 
 
+@pytest.mark.parametrize("opening", [
+    '<body class="no-sidebar">', "<body><form action=/>", '<body><div style="overflow:hidden">', '<body><div aria-hidden="false">',
+    '<body><div class="overflow-hidden">', '<body><div class="has-comments social">', '<body><div id=header-layout><main>'])
+def test_wrappers_with_furniture_words_keep_their_article(opening):
+    # Made-up pages: plain ones, and ones inside a wrapper whose marks do not speak of the text.
+    page = ("<nav><a href=/>Home</a> <a href=/a>About</a></nav><{0}><h1>Head</h1><p>First paragraph of the text.<p>Second paragraph, a longer one."
+            "</{0}><div id=comments><p>{1}</div><footer>Some address</footer>")
+    chatter = "Nice text, I liked it a lot! " * 10
+    plain = [f"<html><body>{page.format(tag, chatter)}" for tag in ("article", "div")] * 30
+    wrapped = [f"<html>{opening}{page.format(tag, chatter)}" for tag in ("article", "div")]
+    want = "Head\n\nFirst paragraph of the text.\n\nSecond paragraph, a longer one."
+    for learned in (plain, wrapped * 30):
+        trees = html.fit_trees(learned)
+        for source in wrapped:
+            read = html.Page(source)
+            assert read.text(trees.odds(np.array(read.features(), float)).tolist()) == want
+
+
+def test_hidden_is_an_attribute_of_its_own():
+    assert "hidden" in html.mark_words("div", " id=a hidden") and "hidden" in html.mark_words("div", ' HIDDEN="" id="a"')
+    for other in ('style="overflow:hidden"', 'aria-hidden="false"', 'title="hidden"', 'class="overflow-x-hidden"', "data-hidden"):
+        assert "hidden" not in html.mark_words("div", " " + other)
+
+
 def test_operators_accept_empty_tables(spark, docs):
     none = docs.limit(0)
     assert substrings.remove_repeated_strings(none, "doc_id").count() == 0
