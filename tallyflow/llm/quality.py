@@ -1,8 +1,8 @@
 """Rule statistics of documents and an isolation forest that finds the odd ones.
 
 Each document is described by a few counts: words, symbols, repeated lines, repeated word
-runs, echoed words, capitals. Trees split random features at random values; a document that few
-splits separate from the rest is anomalous. Labelled documents set where anomalous begins.
+runs, echoed words, capitals. Trees split random ratios of them at random values; a document that
+few splits separate from good ones is anomalous. Labelled documents set where anomalous begins.
 """
 
 from __future__ import annotations
@@ -27,8 +27,8 @@ STATISTICS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_wor
 FIT_ROWS, TREE_ROWS, TREES = 20_000, 256, 100
 #: Scores are compared at this resolution when the threshold is set.
 SCORE_STEPS = 1000
-#: Symbols per word, echoed words per word and capitals per character of ordinary prose, at most.
-TOLERATED = np.array([0.05, 0.15, 0.3])
+#: Added to every ratio before its logarithm is taken, so that a single hit in a short text weighs little.
+EASE = 0.05
 _ODD = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9], np.uint64)
 
 
@@ -80,16 +80,11 @@ def rule_statistics(df: DataFrame, identity: str, text: str = "text") -> DataFra
 
 
 def features(stats: pd.DataFrame) -> np.ndarray:
-    """What each document has too much of: symbols and echoes by word, capitals by character.
-
-    Ordinary prose lies below the tolerances and so in one point, however short the text; the
-    logarithm spreads the excess, so that a random cut falls between few and none.
-    """
+    """Logarithms of characters, symbols, repeated lines, repeated words and echoes by word, and of capitals by character."""
     words = np.maximum(stats["n_words"].to_numpy(float), 1.0)
     chars = np.maximum(stats["word_chars"].to_numpy(float), 1.0)
-    shares = np.stack([stats["n_symbols"].to_numpy(float) / words, stats["n_echo_words"].to_numpy(float) / words,
-                       stats["n_capitals"].to_numpy(float) / chars], axis=1)
-    return np.log1p(20 * np.maximum(shares - TOLERATED, 0.0))
+    by_word = [stats[name].to_numpy(float) / words for name in STATISTICS[1:6]]
+    return np.log(EASE + np.stack([*by_word, stats["n_capitals"].to_numpy(float) / chars], axis=1))
 
 
 def usual_depth(n: np.ndarray) -> np.ndarray:
@@ -100,10 +95,15 @@ def usual_depth(n: np.ndarray) -> np.ndarray:
 
 
 class IsolationForest:
-    """Random trees as flat arrays: the children of node i are 2i+1 and 2i+2."""
+    """Random trees as flat arrays: the children of node i are 2i+1 and 2i+2.
+
+    Cuts fall up to ``margin`` (one number for each feature) outside the points of a node, so that
+    what lies beyond all of them is isolated early, also along features in which they are equal.
+    """
 
-    def __init__(self, points: np.ndarray, trees: int = TREES, tree_rows: int = TREE_ROWS, seed: int = 0):
+    def __init__(self, points: np.ndarray, margin: np.ndarray, trees: int = TREES, tree_rows: int = TREE_ROWS, seed: int = 0):
         rng = np.random.default_rng(seed)
+        self.margin = margin
         rows = min(tree_rows, len(points))
         self.levels = max(1, int(np.ceil(np.log2(max(rows, 2)))))
         nodes = 2 ** (self.levels + 1) - 1
@@ -115,17 +115,15 @@ class IsolationForest:
             self._grow(tree, 0, 0, points[rng.choice(len(points), rows, replace=False)], rng)
 
     def _grow(self, tree: int, node: int, level: int, points: np.ndarray, rng: np.random.Generator) -> None:
-        low, high = (points.min(0), points.max(0)) if len(points) else (np.zeros(1), np.zeros(1))
-        open_features = np.flatnonzero(high > low)
         self.depth[tree, node] = level + usual_depth(np.array(len(points)))
-        if level == self.levels or not len(open_features):
+        if level == self.levels or len(points) < 2:
             # Everything below a leaf goes left and keeps its depth.
             while 2 * node + 1 < self.depth.shape[1]:
                 self.depth[tree, 2 * node + 1] = self.depth[tree, node]
                 node = 2 * node + 1
             return
-        f = rng.choice(open_features)
-        cut = rng.uniform(low[f], high[f])
+        f = rng.integers(points.shape[1])
+        cut = rng.uniform(points[:, f].min() - self.margin[f], points[:, f].max() + self.margin[f])
         self.feature[tree, node], self.value[tree, node] = f, cut
         left = points[:, f] <= cut
         self._grow(tree, 2 * node + 1, level + 1, points[left], rng)
@@ -169,17 +167,19 @@ def judge_quality(stats: DataFrame, labels: DataFrame, identity: str, min_words:
 
     ``labels`` holds ``identity`` and a boolean ``good``. Documents of under ``min_words`` words or
     with over ``repeat_share`` percent repeated words fail the base rules; of the others, the
-    isolation forest keeps those below its calibrated score. The forest is fitted on the
-    ``FIT_ROWS`` labelled documents with the lowest hash of their identity. Null labels are left
+    isolation forest keeps those below its calibrated score. The forest is fitted on the good ones
+    of the ``FIT_ROWS`` labelled documents with the lowest hash of their identity. Null labels are left
     out; without any usable label, only the base rules decide.
     """
     stats = stats.withColumn("base_failed", (F.col("n_words") < min_words)
                              | (100 * F.col("n_repeat_words") > repeat_share * F.col("n_words")))
     labelled = (stats.filter(~F.col("base_failed")).join(labels.select(identity, "good").dropna(), identity))
-    fit = features(hashed_sample(labelled, identity, FIT_ROWS).select(*STATISTICS).toPandas())
-    if not len(fit):
+    sample = hashed_sample(labelled, identity, FIT_ROWS).select("good", *STATISTICS).toPandas()
+    if not len(sample):
         return stats.withColumns({"score": F.lit(0.0), "kept": ~F.col("base_failed")})
-    forest = IsolationForest(fit)
+    points, good = features(sample), sample["good"].to_numpy(bool)
+    # Cuts reach as far out as labelled documents differ, and at least a factor of e where they are alike.
+    forest = IsolationForest(points[good] if good.any() else points, np.maximum(np.ptp(points, axis=0), 1.0))
 
     @F.pandas_udf("double")
     def anomaly(counts: pd.DataFrame) -> pd.Series:

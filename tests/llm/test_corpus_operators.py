@@ -231,6 +231,23 @@ def test_isolation_forest_rejects_odd_documents(spark):
     assert quality.judge_quality(stats, labels.limit(0), "doc_id").filter("kept").count() == 400
 
 
+def test_isolation_forest_rejects_junk_of_kinds_without_labels(spark):
+    # Made-up prose; the labelled junk has symbols, the other junk long random words or a line that returns again and again.
+    rng = random.Random(4)
+    words = ["".join(rng.choices("abcdefghij", k=rng.randint(2, 8))) for _ in range(500)]
+    prose = lambda n: " ".join(rng.choices(words, k=n))
+    kinds = [lambda: "\n".join(prose(20) for _ in range(5)), lambda: prose(80).replace(" ", "*** "),
+             lambda: " ".join(f"{rng.getrandbits(128):032x}" for _ in range(80)),
+             lambda: "\n".join(f"{prose(4)}\nread more here" for _ in range(20))]
+    rows = [(i, kinds[0 if i % 10 < 7 else i % 10 - 6]()) for i in range(600)]
+    df = spark.createDataFrame(rows, "doc_id long, text string")
+    labels = df.filter("doc_id % 10 < 8 and doc_id < 400").select("doc_id", (F.col("doc_id") % 10 < 7).alias("good"))
+    stats = quality.rule_statistics(df, "doc_id").persist()
+    got = quality.judge_quality(stats, labels, "doc_id").toPandas().set_index("doc_id")
+    kind = np.maximum(got.index % 10 - 6, 0)
+    assert not got["base_failed"].any() and not got["kept"][kind > 0].any() and got["kept"][kind == 0].mean() > 0.98
+
+
 def test_grades_of_held_out_documents(spark):
     rng = random.Random(1)
     words = [f"{a}{b}o" for a in "bcdfglmnprst" for b in "aeiou"]
