@@ -8,37 +8,21 @@ shape are drawn.
 
 from __future__ import annotations
 
-import base64
-import os
 from collections.abc import Iterator
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-#: How the vocabulary's byte-pair encoding splits a text before merging.
-SPLIT_PATTERN = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
-END_OF_TEXT = "<|endoftext|>"
-END_OF_TEXT_ID = 50256
+from tallyflow.llm.tokens import byte_pair_encoder
+
 #: Rows of one output batch hold about this many tokens.
 BATCH_TOKENS = 1 << 21
 
 PIECES = "start LONG, length LONG, doc_tokens LONG, tokens BINARY"
 
 
-@lru_cache(maxsize=2)
-def encoder(ranks_path: str):
-    """The byte-pair encoder of a rank file, kept for the life of a Python worker."""
-    import tiktoken
-
-    with open(ranks_path, "rb") as f:
-        ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, f)}
-    return tiktoken.Encoding("ranks", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks,
-                             special_tokens={END_OF_TEXT: END_OF_TEXT_ID})
-
-
 def binary_pieces(n: int, longest: int) -> list[tuple[int, int]]:
     """(start, length) of the pieces of n tokens: full ones, then falling powers of two."""
     pieces = [(at, longest) for at in range(0, n - longest + 1, longest)]
@@ -67,8 +51,7 @@ def pack_documents(df: DataFrame, tokenizer_dir: str | None = None, text: str =
     kept = [c for c in df.columns if c != text and c not in made]
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        ranks = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
-        encode = encoder(ranks)
+        encode = byte_pair_encoder(tokenizer_dir, specials=True)
 
         def flush(batch, rows, parts):
             start, length, total, tokens = zip(*parts)
@@ -79,9 +62,7 @@ def pack_documents(df: DataFrame, tokenizer_dir: str | None = None, text: str =
         for batch in batches:
             rows, parts, held = [], [], 0
             for row, value in enumerate(batch.column(text)):
-                value = value.as_py() or ""
-                ids = (encode.encode(value, allowed_special="all") if END_OF_TEXT in value
-                       else encode.encode_ordinary(value))
+                ids = encode(value.as_py() or "")
                 ids.append(end_id)
                 data = np.array(ids, dtype="<u4").tobytes()
                 for start, length in binary_pieces(len(ids), longest):

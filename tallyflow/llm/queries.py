@@ -8,7 +8,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyflow.llm import embeddings, grading, html, lines, mixing, packing, quality, sharding, simhash, substrings
+from tallyflow.llm import (alignment, embeddings, grading, html, lines, mixing, packing, quality, sharding, simhash, substrings,
+                           wavelet)
 from tallyflow.llm.common import staged, word_count
 from tallyflow.sources.tables import read_table
 
@@ -104,3 +105,24 @@ def remove_repeated_bytes(spark: SparkSession, tables_dir: str) -> DataFrame:
     docs = read_table(spark, tables_dir, "documents")
     return substrings.remove_repeated_strings(docs, "doc_id", length=100).select(
         "doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def align_vocabularies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How the tokens of a byte-level and a word-piece vocabulary line up in every document.
+
+    ``n_best`` and ``count_sum`` judge a document's linked ids by their links in the whole corpus.
+    """
+    docs = read_table(spark, tables_dir, "documents").select("doc_id", "text", F.monotonically_increasing_id().alias("row"))
+    written = F.when(F.col("n_a") > 0, F.sha2("groups", 256)).otherwise("")
+    aligned = staged(alignment.align_tokens(docs).withColumn("groups_sha256", written).drop("groups"), "aligned")
+    scores = alignment.score_links(aligned, "row")
+    return aligned.join(scores, "row", "left").select(
+        "doc_id", "n_a", "n_b", "n_groups", "n_links", F.coalesce("n_best", F.lit(0)).alias("n_best"),
+        F.coalesce("count_sum", F.lit(0)).alias("count_sum"), "groups_sha256")
+
+
+def token_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Where the ids of every document stand in the corpus's token files, read back from them."""
+    path = wavelet.write_token_files(read_table(spark, tables_dir, "documents"), "doc_id")
+    return wavelet.read_token_files(spark, path).select(
+        "doc_id", "start", "n_tokens", F.crc32("tokens").alias("ids_crc32"))
