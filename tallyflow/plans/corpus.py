@@ -103,7 +103,7 @@ def approx_vocabulary_size(spark: SparkSession, tables_dir: str, rsd: float = 0.
 
 def approx_frequent_words(spark: SparkSession, tables_dir: str,
                           support: float = 0.001) -> DataFrame:
-    """Words making up at least ``support`` of all word occurrences, with counts."""
+    """Words making up at least ``support`` of all word occurrences, with counts from a sketch."""
     occ = words.extract_words(corpus(spark, tables_dir))
     return approx.frequent_items(occ, "word", support)
 

@@ -10,12 +10,12 @@ from __future__ import annotations
 import warnings
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyflow.functions.formatting import labelled_line
-from tallyflow.functions.timefn import (DEFAULT_START, DEFAULT_STOP, LABEL_PATTERN,
-                                        minute_param_to_millis, to_millis)
+from tallyflow.functions.timefn import (DEFAULT_START, DEFAULT_STOP, LABEL_PATTERN, MINUTE_MS,
+                                        minute_param_to_millis, to_millis, window_start_millis)
 from tallyflow.operators import events as ev, quality, windows, words
 from tallyflow.sources import text
 
@@ -144,72 +144,67 @@ def windowed_word_count_job(lines: DataFrame, output: str,
     return JobResult(rows, dict(obs.get), output)
 
 
-def stage_parsed_log(log_lines: DataFrame, staging: str,
-                     keep: tuple[str, ...] = ("source_file", "line_no")) -> tuple[DataFrame, DataFrame]:
-    """Parse the log once into ``staging``, in folders ``kind=event`` and ``kind=rejected``.
+def totals_and_rejects(parsed: DataFrame, by: dict[str, Column], counted: Column, output: str,
+                       keep: tuple[str, ...] = ("source_file", "line_no")) -> tuple[DataFrame, DataFrame]:
+    """Score totals of the ``counted`` valid lines per ``by``, and the rejected lines, in one pass over the log.
 
-    Returns ``(events, rejected)`` read back from it: typed events of valid lines, and
-    rejected lines with their reason. Later steps read these compact rows instead of
-    parsing the raw lines again.
+    A rejected line is a group of its own, so one aggregation serves both and only its result is
+    written: to ``<output>_totals``, in folders ``kind=total`` and ``kind=rejected``. Returns ``(*by,
+    total_score)`` and ``(*keep, line, reason, copies)``; rejected lines equal in all of these share a row.
     """
-    spark = log_lines.sparkSession
-    keep = tuple(c for c in keep if c in log_lines.columns)
-    parsed = ev.with_parse(log_lines.select(*keep, "line"))
+    spark = parsed.sparkSession
+    keep = (*(c for c in keep if c in parsed.columns), "line")
     bad = F.col("reason").isNotNull()
-    kind = F.when(bad, F.lit("rejected")).otherwise(F.lit("event"))
-    (parsed.select(*keep, F.when(bad, F.col("line")).alias("line"), *ev.EVENT_FIELDS, "reason",
-                   kind.alias("kind"))
-     .write.mode("errorifexists").partitionBy("kind").parquet(staging))
-    staged = spark.read.parquet(staging)
-    events = staged.where(F.col("kind") == "event").select(*keep, *ev.EVENT_FIELDS)
-    rejected = staged.where(F.col("kind") == "rejected").select(*keep, "line", "reason")
-    return events, rejected
-
-
-def user_score_job(log_lines: DataFrame, output: str, parsed_output: str | None = None,
-                   keep: tuple[str, ...] = ("source_file", "line_no")) -> JobResult:
+    groups = [F.when(~bad, value).alias(name) for name, value in by.items()]
+    lines = [F.when(bad, F.col(c)).alias(c) for c in keep]
+    kind = F.when(bad, "rejected").otherwise("total").alias("kind")
+    path = output.rstrip("/") + "_totals"
+    (parsed.where(bad | counted).groupBy(kind, *groups, *lines, "reason")
+     .agg(F.sum(F.col("score").cast("bigint")).alias("total_score"), F.count(F.lit(1)).alias("copies"))
+     .write.mode("errorifexists").partitionBy("kind").parquet(path))
+    stored = spark.read.parquet(path)
+    return (stored.where("kind = 'total'").select(*by, "total_score"),
+            stored.where("kind = 'rejected'").select(*keep, "reason", "copies"))
+
+
+def _number_of(rejected: DataFrame) -> int:
+    return rejected.agg(F.coalesce(F.sum("copies"), F.lit(0))).first()[0]
+
+
+def user_score_job(log_lines: DataFrame, output: str, keep: tuple[str, ...] = ("source_file", "line_no")) -> JobResult:
     """Parse a score log, total each user's score and write ``user: U, total_score: N`` lines.
 
-    The log is parsed once into ``parsed_output`` (default ``<output>_parsed``), where the
-    rejected lines are kept with their reason under ``kind=rejected``; they are counted.
+    The log is read once. Totals and rejected lines, with their reason, are kept in ``<output>_totals``;
+    the latter are counted.
     """
-    spark = log_lines.sparkSession
-    parsed_output = parsed_output or output.rstrip("/") + "_parsed"
-    events, rejected = stage_parsed_log(log_lines, parsed_output, keep)
-    totals = _stored(ev.sum_scores(events, "user"), output).withColumn(
-        "line", labelled_line([("user", F.col("user")), ("total_score", F.col("total_score"))]))
+    parsed = ev.with_parse(log_lines)
+    totals, rejected = totals_and_rejects(parsed, {"user": F.col("user")}, F.lit(True), output, keep)
+    totals = totals.withColumn("line", labelled_line([("user", F.col("user")), ("total_score", F.col("total_score"))]))
     text.write_text(totals.select("line"), output)
-    return JobResult(totals.select("user", "total_score", "line"), {"rejected_lines": rejected.count()}, output)
-
-
-def _stored(totals: DataFrame, output: str) -> DataFrame:
-    """Typed totals, stored once beside the text that is written from them (``<output>_totals``)."""
-    path = output.rstrip("/") + "_totals"
-    totals.write.mode("errorifexists").parquet(path)
-    return totals.sparkSession.read.schema(totals.schema).parquet(path)
+    return JobResult(totals.select("user", "total_score", "line"), {"rejected_lines": _number_of(rejected)}, output)
 
 
 def hourly_team_score_job(log_lines: DataFrame, output: str, start: str = DEFAULT_START,
                           stop: str = DEFAULT_STOP, minutes: int = 60, tz: str = "UTC",
-                          files_per_window: int = 3, parsed_output: str | None = None,
+                          files_per_window: int = 3,
                           keep: tuple[str, ...] = ("source_file", "line_no")) -> JobResult:
     """Parse a score log, keep events strictly inside ``(start, stop)``, total each team's
     score per window and write ``team: T, total_score: N, window_start: W`` lines into one
     folder per window, at most ``files_per_window`` files each.
 
     Bounds are ``yyyy-MM-dd-HH-mm`` in zone ``tz`` and are checked before any work starts.
-    The log is parsed once into ``parsed_output`` (default ``<output>_parsed``), which
-    keeps the rejected lines with their reason under ``kind=rejected``.
+    The log is read once. Totals and rejected lines, with their reason, are kept in ``<output>_totals``.
     """
     lo, hi = minute_param_to_millis(start, tz), minute_param_to_millis(stop, tz)
-    spark = log_lines.sparkSession
-    parsed_output = parsed_output or output.rstrip("/") + "_parsed"
-    events, rejected = stage_parsed_log(log_lines, parsed_output, keep)
-    timed = ev.with_event_time(ev.in_time_range(events, lo, hi))
-    totals = windows.label_windows(_stored(windows.windowed_sum(timed, "team", minutes), output), tz)
-    lines = totals.withColumn("line", labelled_line([
+    width = minutes * MINUTE_MS
+    parsed = ev.with_parse(log_lines)
+    in_range = (F.col("ts_ms") > lo) & (F.col("ts_ms") < hi)
+    by = {"window_ms": window_start_millis(F.col("ts_ms"), width), "team": F.col("team")}
+    totals, rejected = totals_and_rejects(parsed, by, in_range, output, keep)
+    bounds = {"window_start": F.timestamp_millis("window_ms"), "window_end": F.timestamp_millis(F.col("window_ms") + width)}
+    lines = windows.label_windows(totals.withColumns(bounds), tz).withColumn("line", labelled_line([
         ("team", F.col("team")), ("total_score", F.col("total_score")),
         ("window_start", F.col("window_start"))]))
     text.write_window_folders(lines, output, files_per_window)
     return JobResult(lines.select("team", "window_start", "total_score", "line"),
-                     {"rejected_lines": rejected.count()}, output)
+                     {"rejected_lines": _number_of(rejected)}, output)

@@ -9,10 +9,11 @@ from pyspark.sql import functions as F
 from tallyflow.functions.formatting import labelled_line
 from tallyflow.functions.timefn import HOUR_MS
 from tallyflow.operators import events as ev, messages as msg, revisions, windows
-from tallyflow.sources.catalog import replace_table_contents
+from tallyflow.sources import versions
 from tallyflow.sources.tables import new_work_dir, read_table
 
 LATENESS_MS = 2 * HOUR_MS
+TEAM_TOTALS = "day DATE, window_start TIMESTAMP, team STRING, total_score BIGINT"
 
 
 def score_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -67,24 +68,22 @@ def message_team_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
     return windows.windowed_sum(timed, "team", 60).select("team", "window_start", "total_score")
 
 
-def team_totals_upsert(spark: SparkSession, tables_dir: str, table: str | None = None,
-                       location: str | None = None) -> DataFrame:
-    """Merge fresh hourly team totals into a results table, replacing matching keys.
+def team_totals_upsert(spark: SparkSession, tables_dir: str, location: str | None = None) -> DataFrame:
+    """Merge fresh hourly team totals into a results table, replacing matching team windows.
 
-    The table is seeded with the latest revisions, then the merge is applied twice; the
-    second application must change nothing. Returns the table's rows.
+    The table lies in ``location`` in folders by UTC day, of which a merge rewrites those with a
+    difference. A new one starts with the latest revisions. Returns the table's rows.
     """
-    base = location or new_work_dir(spark, "team-totals")
-    table = table or "team_totals_" + base.rsplit("-", 1)[-1]
-    existing = latest_team_revisions(spark, tables_dir).select("team", "window_start", "total_score")
-    replace_table_contents(existing, table, base, "0")
-    message_team_totals(spark, tables_dir).write.parquet(f"{base}/fresh")
-    fresh = spark.read.parquet(f"{base}/fresh")
-    for version in ("1", "2"):
-        current = spark.table(table)
-        merged = revisions.merge_by_key(current, fresh, ["window_start", "team"], ["total_score"])
-        replace_table_contents(merged, table, base, version)
-    return spark.table(table).select("team", "window_start", "total_score")
+    root = location or new_work_dir(spark, "team-totals")
+    day = F.date_from_unix_date(F.floor(F.unix_seconds("window_start") / 86_400).cast("int"))
+
+    def table() -> DataFrame:
+        return versions.read_latest(spark, root, "totals", TEAM_TOTALS, "day")
+
+    fresh = [message_team_totals(spark, tables_dir)]
+    for totals in ([latest_team_revisions(spark, tables_dir)] if table().isEmpty() else []) + fresh:
+        versions.merge_rows(totals.withColumn("day", day), root, "totals", ["window_start", "team"], ["total_score"], "day")
+    return table().select("team", "window_start", "total_score")
 
 
 # --- independent statements of the results, in DuckDB SQL -------------------------------

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyflow.functions.timefn import to_millis
-from tallyflow.operators import messages as msg, windows
+from tallyflow.operators import events as ev, messages as msg, windows
 from tallyflow.plans.corpus import DEFAULT_SPREAD_MIN, SPREAD_SPAN_MS
 from tallyflow.sources.tables import CORPUS_LINES, new_work_dir
 from tallyflow.streaming import leaderboard as lb, operators as sops, sinks
@@ -48,6 +48,20 @@ def stream_team_window_totals(spark: SparkSession, tables_dir: str) -> DataFrame
                            ["total_score"])
 
 
+def on_time_team_totals(messages: DataFrame, root: str, minutes: int = 60, lateness_minutes: int = 120) -> DataFrame:
+    """Team totals per window over a message stream without rows that arrive too late.
+
+    The stream stores the rows that count below ``root`` and remembers its watermark there across
+    restarts; they are summed when it has reached the end of its input.
+    """
+    events = ev.with_event_time(ev.in_time_range(msg.parse_messages(messages, keep=("message_id",))))
+    kept = sops.on_time_events(events, minutes, lateness_minutes)
+    sinks.run_to_end(sinks.start_to_folder(kept.select(F.col("window.start").alias("window_start"), "team", "score"),
+                                           root + "/on-time", root + "/state"))
+    return (sinks.read_folder(messages.sparkSession, root + "/on-time").groupBy("window_start", "team")
+            .agg(F.sum(F.col("score").cast("bigint")).alias("total_score")))
+
+
 def stream_user_running_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Latest all-time user totals over the stream."""
     events = sops.timed_message_events(message_stream(spark, tables_dir))

@@ -1,4 +1,4 @@
-"""Catalog tables: typed rows from a field spec, create-if-missing appends and upserts."""
+"""Catalog tables: typed rows from a field spec and create-if-missing appends."""
 
 from __future__ import annotations
 
@@ -58,16 +58,3 @@ def default_table_name(job_name: str) -> str:
     """The default table name of a job: its name with ``-`` replaced by ``_``."""
     return job_name.replace("-", "_")
 
-
-def replace_table_contents(df: DataFrame, table: str, base_location: str, version: str) -> None:
-    """Point ``table`` at a freshly written version of its contents.
-
-    ``df`` may read the table itself: the new version goes to its own folder and the
-    table is switched to it afterwards, so no file being read is overwritten.
-    """
-    spark = df.sparkSession
-    loc = f"{base_location.rstrip('/')}/version={version}"
-    df.write.mode("errorifexists").parquet(loc)
-    ensure_table(spark, table, df.schema, loc)
-    spark.sql(f"ALTER TABLE {_quote(table)} SET LOCATION '{loc}'")
-    spark.catalog.refreshTable(table)

@@ -1,7 +1,7 @@
 """Score log files that arrive in a folder: read once, parsed, and loaded into tables by day.
 
 A stream stores every line of a new file with what the parser made of it. Loading then moves
-uploads that the tables do not hold yet. Both steps resume where they stopped.
+what arrived since the last run into the tables, in one commit. Both steps resume where they stopped.
 """
 
 from __future__ import annotations
@@ -12,11 +12,16 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tallyflow.functions.timefn import DEFAULT_START_MS, DEFAULT_STOP_MS
 from tallyflow.operators import events as ev
+from tallyflow.sources import versions
 from tallyflow.sources.text import number_lines
 from tallyflow.streaming import sinks
 
 EVENTS = "upload STRING, user STRING, team STRING, score INT, ts_ms BIGINT, event_day DATE"
 QUARANTINE = "upload STRING, source_file STRING, line_no BIGINT, line STRING, reason STRING"
+FILES = "source_file STRING, upload STRING, stored_ms BIGINT"
+STORED = "source_file STRING, block BIGINT, line STRING, user STRING, team STRING, score INT, ts_ms BIGINT, reason STRING"
+#: Files stored this long before the newest one known are looked at again, in case clocks differ.
+CLOCK_SKEW_MS = 10 * 60_000
 
 
 def start_log_intake(spark: SparkSession, path: str, folder: str, state_dir: str, trigger: str | None = None,
@@ -33,44 +38,57 @@ def start_log_intake(spark: SparkSession, path: str, folder: str, state_dir: str
     return sinks.start_to_folder(ev.with_parse(lines), folder, state_dir, trigger)
 
 
-def stored_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """Stored lines: ``source_file, line_no, line, user, team, score, ts_ms, reason`` (null if valid).
+def stored_lines(spark: SparkSession, folder: str, since_ms: int | None = None,
+                 without: DataFrame | None = None) -> DataFrame:
+    """Stored lines: ``source_file, line_no, line, user, team, score, ts_ms, reason`` (null if valid), ``stored_ms``.
 
-    The stream writes the lines of a split in order and into one file, so the row numbers of that
-    file give their line numbers.
+    The stream writes the lines of a split in order, so their row numbers in the stored files, taken
+    in turn if a split filled several, give their line numbers. With ``since_ms`` only files
+    stored from then on are opened; source files in ``without`` are left out.
     """
-    stored = sinks.read_folder(spark, folder)
-    return number_lines(stored.select("source_file", "block", F.col("_metadata.row_index").alias("row"),
-                                      *[c for c in stored.columns if c not in ("source_file", "block")]))
-
-
-def _append_new(rows: DataFrame, path: str, schema: str, *partition: str) -> DataFrame:
-    """Append the rows of uploads that the table at ``path`` does not hold; returns the table.
-
-    An append becomes visible as a whole, so the table itself tells what has been loaded.
-    """
-    spark = rows.sparkSession
-    rows.limit(0).write.mode("append").partitionBy(*partition).parquet(path)
-    held = spark.read.schema(schema).parquet(path).select("upload").distinct()
-    rows.join(held, "upload", "left_anti").write.mode("append").partitionBy(*partition).parquet(path)
-    return spark.read.schema(schema).parquet(path)
+    stored = spark.read.schema(STORED).parquet(folder)
+    stored_ms = F.unix_millis("_metadata.file_modification_time")
+    if since_ms is not None:
+        stored = stored.where(stored_ms >= since_ms)
+    piece = F.regexp_extract("_metadata.file_name", r"-c(\d+)\.", 1).cast("int")
+    rows = stored.select("source_file", F.struct("block", piece.alias("piece")).alias("block"), F.col("_metadata.row_index").alias("row"),
+                         "line", *ev.EVENT_FIELDS, "reason", stored_ms.alias("stored_ms"))
+    return number_lines(rows.join(without, "source_file", "left_anti") if without is not None else rows)
 
 
 def load_uploads(spark: SparkSession, folder: str, table_dir: str) -> tuple[DataFrame, DataFrame]:
-    """Load stored lines into ``<table_dir>/events``, by UTC day, and ``<table_dir>/quarantine``.
+    """Load newly stored lines into the tables ``events``, by UTC day, and ``quarantine`` below ``table_dir``.
 
     Files with equal numbered lines are one upload: it is loaded once, whatever its names and
     whenever they arrive. Lines that do not parse or lie outside the accepted time range go to
     quarantine with file, line number and reason. Returns both tables.
+
+    The table ``files`` keeps one row for each file with the fingerprint of its lines, so a run opens
+    only what was stored since the last one. All three tables change in one commit: a run that is
+    stopped leaves nothing behind that counts, and the next one loads its files.
     """
-    lines = stored_lines(spark, folder)
-    chosen = (ev.upload_fingerprints(lines).groupBy(F.col("copy_group").alias("upload"))
-              .agg(F.min("source_file").alias("source_file")))
-    in_range: Column = (F.col("ts_ms") > DEFAULT_START_MS) & (F.col("ts_ms") < DEFAULT_STOP_MS)
-    reason = F.coalesce("reason", F.when(~in_range, "time_out_of_range"))
-    rows = lines.withColumn("reason", reason).join(chosen, "source_file")
-    day = F.date_add(F.lit("1970-01-01").cast("date"), F.floor(F.col("ts_ms") / 86_400_000).cast("int"))
-    events = rows.where(F.col("reason").isNull()).select("upload", *ev.EVENT_FIELDS, day.alias("event_day"))
-    rejected = rows.where(F.col("reason").isNotNull()).select("upload", "source_file", "line_no", "line", "reason")
-    return (_append_new(events, f"{table_dir}/events", EVENTS, "event_day"),
-            _append_new(rejected, f"{table_dir}/quarantine", QUARANTINE))
+    known = versions.read_rows(spark, table_dir, "files", FILES)
+    newest = known.agg(F.max("stored_ms")).first()[0]
+    since = None if newest is None else newest - CLOCK_SKEW_MS
+    recent = known.where(F.col("stored_ms") >= since).select("source_file") if newest is not None else None
+    lines = stored_lines(spark, folder, since, recent)
+
+    change = versions.next_change(spark, table_dir)
+    files = ev.upload_fingerprints(lines).withColumnRenamed("copy_group", "upload")
+    stored = lines.groupBy("source_file").agg(F.max("stored_ms").alias("stored_ms"))
+    versions.add_rows(files.join(stored, "source_file").select("source_file", "upload", "stored_ms"), table_dir, "files", change)
+    files = spark.read.schema(FILES).parquet(versions.change_path(table_dir, "files", change))
+    if not files.isEmpty():
+        chosen = (files.join(known.select("upload"), "upload", "left_anti")
+                  .groupBy("upload").agg(F.min("source_file").alias("source_file")))
+        in_range: Column = (F.col("ts_ms") > DEFAULT_START_MS) & (F.col("ts_ms") < DEFAULT_STOP_MS)
+        reason = F.coalesce("reason", F.when(~in_range, "time_out_of_range"))
+        rows = lines.withColumn("reason", reason).join(chosen, "source_file")
+        day = F.date_add(F.lit("1970-01-01").cast("date"), F.floor(F.col("ts_ms") / 86_400_000).cast("int"))
+        events = rows.where(F.col("reason").isNull()).select("upload", *ev.EVENT_FIELDS, day.alias("event_day"))
+        rejected = rows.where(F.col("reason").isNotNull()).select("upload", "source_file", "line_no", "line", "reason")
+        versions.add_rows(events, table_dir, "events", change, "event_day")
+        versions.add_rows(rejected, table_dir, "quarantine", change)
+        versions.commit(spark, table_dir, change)
+    return (versions.read_rows(spark, table_dir, "events", EVENTS),
+            versions.read_rows(spark, table_dir, "quarantine", QUARANTINE))

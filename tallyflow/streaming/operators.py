@@ -72,18 +72,22 @@ def user_revisions(events: DataFrame) -> DataFrame:
     return running_totals(keyed, ["user"], ["total_score"])
 
 
-def closed_team_windows(events: DataFrame, minutes: int = 60,
-                        lateness_minutes: int = 120) -> DataFrame:
-    """Final team totals of windows closed by the watermark, each emitted once (append).
+def on_time_events(events: DataFrame, minutes: int = 60, lateness_minutes: int = 120) -> DataFrame:
+    """Events whose ``window`` was still open when they arrived, each message once (append).
 
-    Redelivered copies in ``events`` (with ``message_id``) are dropped here: an id is kept with
-    its window and forgotten when the watermark closes it, so the state levels off. A copy that
-    arrives later belongs to a closed window and is dropped as late.
+    The watermark is the largest event time seen minus the allowed lateness; rows of windows that ended
+    at or before it are dropped. An id is kept with its window and forgotten when the watermark
+    closes it, so the state levels off. A copy that arrives later is dropped as late.
     """
-    agg = (events.withWatermark("event_time", f"{int(lateness_minutes)} minutes")
-           .withColumn("window", windows.window_of("event_time", minutes))
-           .dropDuplicates(["message_id", "window"])
-           .groupBy("window", "team")
+    return (events.withWatermark("event_time", f"{int(lateness_minutes)} minutes")
+            .withColumn("window", windows.window_of("event_time", minutes))
+            .dropDuplicates(["message_id", "window"]))
+
+
+def closed_team_windows(events: DataFrame, minutes: int = 60,
+                        lateness_minutes: int = 120) -> DataFrame:
+    """Final team totals of windows closed by the watermark, each emitted once (append)."""
+    agg = (on_time_events(events, minutes, lateness_minutes).groupBy("window", "team")
            .agg(F.sum(F.col("score").cast("bigint")).alias("total_score")))
     return windows.flatten_window(agg)
 

@@ -51,3 +51,20 @@ def test_score_quantiles(spark, mid_dir):
             lo = sum(1 for x in vals if x < v)
             hi = sum(1 for x in vals if x <= v)
             assert lo - 0.01 * n <= q * n <= hi + 0.01 * n, (r["team"], q, v)
+
+
+def test_sketches_of_fixed_size_find_frequent_items(spark):
+    from tallyflow.operators import approx
+    # 200,000 values that occur once, 40 frequent ones, one just below the limit, and nulls.
+    n = 200_000
+    often = {f"often{i}": 1000 + 50 * i for i in range(40)} | {"rarely": 180}
+    rows = spark.range(n).select(F.concat(F.lit("once"), "id").alias("item"))
+    more = spark.createDataFrame([*often.items(), (None, 50)], "item string, n int").select("item", F.explode(F.array_repeat(F.lit(0), F.col("n")))).select("item")
+    df = rows.unionByName(more).repartition(16)
+    total = n + sum(often.values())
+    error = 0.0002
+    assert approx.sketch_size(error) < 50_000
+    got = {r["item"]: r["approx_count"] for r in approx.frequent_items(df, "item", 0.001, error).collect()}
+    assert {w for w, c in often.items() if c >= 0.001 * total} <= set(got) <= {w for w, c in often.items() if c >= (0.001 - error) * total}
+    assert all(0 <= c - often[w] <= error * total for w, c in got.items())
+    assert approx.frequent_items(df.limit(0), "item", 0.1).count() == 0

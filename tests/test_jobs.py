@@ -63,7 +63,7 @@ def test_score_jobs_keep_rejected_lines(spark):
     res = jobs.user_score_job(log, out)
     assert res.metrics["rejected_lines"] == 2
     assert [tuple(r) for r in res.rows.collect()] == [("a", 7, "user: a, total_score: 7")]
-    kept = spark.read.parquet(out + "_parsed").where("kind = 'rejected'").select("line_no", "reason").collect()
+    kept = spark.read.parquet(out + "_totals").where("kind = 'rejected'").select("line_no", "reason").collect()
     assert sorted(tuple(r) for r in kept) == [(1, "bad_score"), (3, "missing_field")]
     hourly = jobs.hourly_team_score_job(log, new_work_dir(spark, "t-hourly"))
     assert [tuple(r) for r in hourly.rows.collect()] == [
