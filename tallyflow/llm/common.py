@@ -32,6 +32,25 @@ def staged(df: DataFrame, label: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+def stored_place(table: DataFrame) -> Column:
+    """Where each row of a table read from written files stood when it was written: numbers that rise in that order.
+
+    Files are read back in any order, but their names and the row numbers in them keep the one of a sorted table.
+    """
+    name = F.col("_metadata.file_name")
+    part = F.regexp_extract(name, r"^part-(\d+)", 1).cast("long")
+    piece = F.regexp_extract(name, r"-c(\d+)\.", 1).cast("long")
+    return F.shiftleft(part, 43) + F.shiftleft(piece, 33) + F.col("_metadata.row_index")
+
+
+def unused(df: DataFrame, name: str) -> str:
+    """``name``, with underscores added until ``df`` has no such column."""
+    held = {c.lower() for c in df.columns}
+    while name.lower() in held:
+        name += "_"
+    return name
+
+
 def number_rows(df: DataFrame, identity: list[str], name: str = "row_number") -> DataFrame:
     """Add gapless numbers from 0 over all rows, the same ones however the files are laid out.
 
@@ -39,15 +58,15 @@ def number_rows(df: DataFrame, identity: list[str], name: str = "row_number") ->
     no fixed order. Rows are hashed into a fixed number of buckets and numbered inside their
     bucket, after the rows of the buckets before it, so no task sorts more than a bucket.
     """
-    bucketed = df.withColumn("_bucket", F.pmod(F.xxhash64(*identity), F.lit(NUMBER_BUCKETS)).cast("int"))
-    before = Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
-    starts = (bucketed.groupBy("_bucket").agg(F.count(F.lit(1)).alias("_rows"))
-              .select("_bucket", F.coalesce(F.sum("_rows").over(before), F.lit(0)).alias("_start")))
-    inside = F.row_number().over(Window.partitionBy("_bucket").orderBy(*identity)) - 1
+    bucket, start, place = (unused(df, c) for c in ("_bucket", "_start", "_inside"))
+    bucketed = df.withColumn(bucket, F.pmod(F.xxhash64(*identity), F.lit(NUMBER_BUCKETS)).cast("int"))
+    before = Window.orderBy(bucket).rowsBetween(Window.unboundedPreceding, -1)
+    starts = (bucketed.groupBy(bucket).agg(F.count(F.lit(1)).alias("rows"))
+              .select(bucket, F.coalesce(F.sum("rows").over(before), F.lit(0)).alias(start)))
+    inside = F.row_number().over(Window.partitionBy(bucket).orderBy(*identity)) - 1
     # At most NUMBER_BUCKETS rows are broadcast.
-    return (bucketed.withColumn("_inside", inside).join(F.broadcast(starts), "_bucket")
-            .withColumn(name, F.col("_start") + F.col("_inside"))
-            .drop("_bucket", "_inside", "_start"))
+    return (bucketed.withColumn(place, inside).join(F.broadcast(starts), bucket)
+            .withColumn(name, F.col(start) + F.col(place)).drop(bucket, place, start))
 
 
 def hashed_sample(df: DataFrame, identity: str, rows: int) -> DataFrame:

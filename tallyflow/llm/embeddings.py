@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -41,15 +42,10 @@ def linked_groups(close: np.ndarray) -> np.ndarray:
     return group
 
 
-def _sorted_blocks(df: DataFrame, side: float) -> DataFrame:
-    """``id``, ``copies``, rotated unit vector ``at`` and ``block``, numbered along the grid order."""
-    size = df.groupBy(F.size("vector").alias("n")).count().orderBy(F.desc("count"), "n").first()
-    if size is None:
-        return df.select("id", "copies", F.col("vector").alias("at"), F.lit(0).cast("long").alias("block"))
-    df = df.filter(F.size("vector") == size["n"])
+def _sorted_blocks(df: DataFrame, n: int, side: float) -> DataFrame:
+    """``id``, ``copies``, rotated unit vector ``at`` and ``block`` of vectors of length ``n``, numbered along the grid order."""
     sample = np.array([r["vector"] for r in hashed_sample(df.select("id", "vector"), "id", FIT_ROWS).collect()])
     axes = principal_axes(sample / np.linalg.norm(sample, axis=1, keepdims=True))
-    n = size["n"]
 
     def rotate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -92,20 +88,9 @@ def close_blocks(blocks: DataFrame, side: float) -> DataFrame:
             .select(F.col("block_a").alias("a"), F.col("block_b").alias("b")))
 
 
-def near_vectors(df: DataFrame, identity: str, vector: str, least: float = 0.9) -> DataFrame:
-    """(``identity``, ``n_links``, ``component``) of every row: its links at cosine ``least`` or more.
-
-    ``n_links`` counts the other vectors linked directly, ``component`` is the smallest identity (a long)
-    reachable over links. Equal vectors are compared once. Vectors that are null, zero, of another
-    length than most, or with a null or non-finite component link with nothing. Every link is found and
-    checked in double precision, but only counts and one edge per vector and block pair leave a task.
-    """
-    side = math.sqrt(2 - 2 * least) * (1 + 1e-9)
-    rows = df.select(F.col(identity).alias("id"), F.col(vector).cast("array<double>").alias("vector"))
-    usable = rows.filter(F.forall("vector", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
-                         & F.exists("vector", lambda x: x != 0) & F.col("id").isNotNull())
-    classes = staged(usable.groupBy("vector").agg(F.min("id").alias("id"), F.count(F.lit(1)).alias("copies")), "vectors")
-    blocks = staged(_sorted_blocks(classes, side), "blocks")
+def _links(classes: DataFrame, n: int, side: float, least: float) -> DataFrame:
+    """(``id``, ``links``, ``root``) for every vector of length ``n`` and pair of blocks in which it has links."""
+    blocks = staged(_sorted_blocks(classes.filter(F.size("vector") == n), n, side), "blocks")
     pairs = close_blocks(blocks, side).checkpoint()
     sides = pairs.select("a", "b", F.col("a").alias("block")).unionByName(
         pairs.filter("a != b").select("a", "b", F.col("b").alias("block")))
@@ -132,8 +117,27 @@ def near_vectors(df: DataFrame, identity: str, vector: str, least: float = 0.9)
         return pa.table({"id": ids[linked], "links": np.array([copies[row].sum() for row in close[linked]], np.int64),
                          "root": lowest[group[linked]]})
 
-    found = (blocks.join(sides, "block").groupBy("a", "b")
-             .applyInArrow(compare, "id LONG, links LONG, root LONG").checkpoint())
+    return (blocks.join(sides, "block").groupBy("a", "b")
+            .applyInArrow(compare, "id LONG, links LONG, root LONG").checkpoint())
+
+
+def near_vectors(df: DataFrame, identity: str, vector: str, least: float = 0.9) -> DataFrame:
+    """(``identity``, ``n_links``, ``component``) of every row: its links at cosine ``least`` or more.
+
+    ``n_links`` counts the other vectors linked directly, ``component`` is the smallest identity (a long)
+    reachable over links. Equal vectors are compared once. Vectors that are null, zero, or with a null
+    or non-finite component link with nothing; others are compared with those of their own length,
+    one length after the other. Every link is found and checked in double precision, but only counts
+    and one edge per vector and block pair leave a task.
+    """
+    side = math.sqrt(2 - 2 * least) * (1 + 1e-9)
+    rows = df.select(F.col(identity).alias("id"), F.col(vector).cast("array<double>").alias("vector"))
+    usable = rows.filter(F.forall("vector", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
+                         & F.exists("vector", lambda x: x != 0) & F.col("id").isNotNull())
+    classes = staged(usable.groupBy("vector").agg(F.min("id").alias("id"), F.count(F.lit(1)).alias("copies")), "vectors")
+    lengths = classes.groupBy(F.size("vector").alias("n")).count().filter("count > 1").orderBy("n").collect()
+    none = df.sparkSession.createDataFrame([], "id long, links long, root long")
+    found = reduce(DataFrame.unionByName, [_links(classes, r["n"], side, least) for r in lengths], none)
     links = found.groupBy("id").agg(F.sum("links").alias("links"))
     roots = connected_components(found.select(F.col("id").alias("a"), F.col("root").alias("b")))
     grouped = (classes.join(links, "id", "left").join(roots, classes["id"] == roots["node"], "left")

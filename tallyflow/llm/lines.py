@@ -17,7 +17,7 @@ import xxhash
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyflow.llm.common import staged
+from tallyflow.llm.common import staged, unused
 
 #: Rows of one output batch, at least.
 BATCH_WINDOWS = 1 << 16
@@ -111,18 +111,19 @@ def drop_repeated_lines(df: DataFrame, identity: str, text: str = "text", min_wo
     of ``df`` named ``n_lines`` or ``n_removed`` are replaced.
     """
     df = df.drop("n_lines", "n_removed")
-    runs = repeated_runs(df, identity, text, min_words).withColumnsRenamed({"id": "_id", "runs": "_runs"})
-    lines, n = F.split(text, "\n", -1), F.size("_runs")
+    key, found, split, left = (unused(df, c) for c in ("_id", "_runs", "_lines", "_kept"))
+    runs = repeated_runs(df, identity, text, min_words).withColumnsRenamed({"id": key, "runs": found})
+    lines, n = F.split(text, "\n", -1), F.size(found)
 
     def gap(k):
-        start = F.when(k == 0, 0).otherwise(F.get("_runs.last", k - 1) + 1)
-        end = F.when(k == n, F.size("_lines")).otherwise(F.get("_runs.first", k))
-        return F.slice("_lines", start + 1, F.greatest(end - start, F.lit(0)))
+        start = F.when(k == 0, 0).otherwise(F.get(f"{found}.last", k - 1) + 1)
+        end = F.when(k == n, F.size(split)).otherwise(F.get(f"{found}.first", k))
+        return F.slice(split, start + 1, F.greatest(end - start, F.lit(0)))
 
     kept = F.flatten(F.transform(F.sequence(F.lit(0), n), gap))
-    return (df.join(runs, df[identity].eqNullSafe(runs["_id"]), "left").withColumn("_lines", lines)
-            .withColumn("_kept", F.when(F.col("_runs").isNotNull(), kept))
-            .select(*[F.coalesce(F.array_join("_kept", "\n"), F.col(text)).alias(text) if c == text else F.col(c)
+    return (df.join(runs, df[identity].eqNullSafe(runs[key]), "left").withColumn(split, lines)
+            .withColumn(left, F.when(F.col(found).isNotNull(), kept))
+            .select(*[F.coalesce(F.array_join(left, "\n"), F.col(text)).alias(text) if c == text else F.col(c)
                       for c in df.columns],
-                    F.coalesce(F.size("_lines"), F.lit(0)).alias("n_lines"),
-                    F.when(F.col("_kept").isNull(), 0).otherwise(F.size("_lines") - F.size("_kept")).alias("n_removed")))
+                    F.coalesce(F.size(split), F.lit(0)).alias("n_lines"),
+                    F.when(F.col(left).isNull(), 0).otherwise(F.size(split) - F.size(left)).alias("n_removed")))

@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tallyflow.llm.common import unused
+
 #: Parts into which every source is split, so that a source with most rows is no single task.
 SOURCE_PARTS = 1024
 
@@ -113,6 +115,7 @@ def in_training_order(df: DataFrame, mix: DataFrame, identity: str) -> DataFrame
 
     A document that the mix takes in part appears whole.
     """
-    taken = mix.select(F.col(identity).alias("_taken"), F.explode("takes.position").alias("_position"))
-    return (df.join(taken, df[identity] == taken["_taken"]).orderBy("_position", "_taken")
+    key, position = unused(df, "_taken"), unused(df, "_position")
+    taken = mix.select(F.col(identity).alias(key), F.explode("takes.position").alias(position))
+    return (df.join(taken, df[identity].eqNullSafe(taken[key])).orderBy(position, key)
             .select(*[df[c] for c in df.columns]))

@@ -12,7 +12,7 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyflow.llm.common import number_rows
+from tallyflow.llm.common import number_rows, unused
 
 FEISTEL_ROUNDS = 6
 
@@ -62,8 +62,8 @@ def shuffle_into_shards(df: DataFrame, identity: list[str], shards: int, seed: i
     """
     df = df.drop("shard", "slot")
     n = max(1, df.count())
-    place = permuted(F.col("_number"), n, seed)
-    return (number_rows(df, identity, "_number").withColumn("_place", place)
-            .withColumns({"shard": F.pmod("_place", F.lit(shards)).cast("int"),
-                          "slot": F.floor(F.col("_place") / F.lit(shards)).cast("long")})
-            .drop("_number", "_place"))
+    number, place = unused(df, "_number"), unused(df, "_place")
+    return (number_rows(df, identity, number).withColumn(place, permuted(F.col(number), n, seed))
+            .withColumns({"shard": F.pmod(place, F.lit(shards)).cast("int"),
+                          "slot": F.floor(F.col(place) / F.lit(shards)).cast("long")})
+            .drop(number, place))

@@ -7,8 +7,8 @@ value and those one bit away, and complete distances decide.
 
 from __future__ import annotations
 
+import itertools
 from collections.abc import Iterator
-from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -29,7 +29,7 @@ def simhash(text: str | None, shingle: int) -> int:
     words = (text or "").encode().lower().split()
     if not words:
         return 0
-    joined, ends = b" ".join(words), list(accumulate(len(w) + 1 for w in words))
+    joined, ends = b" ".join(words), list(itertools.accumulate(len(w) + 1 for w in words))
     digest, n = xxhash.xxh64_digest, max(1, len(words) - shingle + 1)
     hashes = b"".join([digest(joined[a:b - 1], 42) for a, b in zip([0, *ends], ends[min(shingle, len(words)) - 1:])])
     bits = np.unpackbits(np.frombuffer(hashes, np.uint8).reshape(n, 8), axis=1)
@@ -59,45 +59,74 @@ def _distance(a: Column, b: Column) -> Column:
     return F.bit_count(a.bitwiseXOR(b))
 
 
-def near_fingerprints(distinct: DataFrame, max_bits: int) -> DataFrame:
-    """Edges (``a``, ``b``) that connect all ``fingerprint`` values of ``distinct`` within ``max_bits``.
+def _part(fingerprint: Column, at: int, width: int) -> Column:
+    return F.shiftrightunsigned(fingerprint, at).bitwiseAND(F.lit((1 << width) - 1))
 
-    First every fingerprint is tried against the lowest one of each table entry it lies in, which
-    joins the bulk of a large group with one edge a member. The full search then reports only pairs
-    that are not yet connected, so a group of n near copies does not emit n squared pairs.
-    """
-    def part(fingerprint: Column, at: int, width: int) -> Column:
-        return F.shiftrightunsigned(fingerprint, at).bitwiseAND(F.lit((1 << width) - 1))
 
-    parts = segments(max_bits)
-    keys = F.explode(F.array(*[F.struct(F.lit(i).alias("part"), part(F.col("fingerprint"), *s).alias("key"))
+def _merged(grouped: DataFrame, edges: DataFrame) -> DataFrame:
+    """``grouped`` (``fingerprint``, ``root``) after joining the groups whose roots ``edges`` (``a``, ``b``) link."""
+    roots = connected_components(edges).withColumnRenamed("root", "joined")
+    return staged(grouped.join(roots, grouped["root"] == roots["node"], "left")
+                  .select("fingerprint", F.coalesce("joined", "root").alias("root")), "grouped")
+
+
+def _stars(grouped: DataFrame, parts: list[tuple[int, int]], max_bits: int, turn: int) -> DataFrame:
+    """Links between groups that show when each table entry is compared with one of its members, another each ``turn``."""
+    keys = F.explode(F.array(*[F.struct(F.lit(i).alias("part"), _part(F.col("fingerprint"), *s).alias("key"))
                                for i, s in enumerate(parts)]))
-    table = distinct.select("fingerprint", keys.alias("k")).select("fingerprint", "k.*")
-    lowest = table.groupBy("part", "key").agg(F.min("fingerprint").alias("lowest"), F.count(F.lit(1)).alias("n")).filter("n > 1")
-    near = _distance(F.col("fingerprint"), F.col("lowest")) <= max_bits
-    stars = (table.join(lowest, ["part", "key"]).filter(near & (F.col("fingerprint") != F.col("lowest")))
-             .select(F.col("fingerprint").alias("a"), F.col("lowest").alias("b")).distinct().checkpoint())
-    roots = connected_components(stars)
-    grouped = staged(distinct.join(roots, distinct["fingerprint"] == roots["node"], "left")
-                     .select("fingerprint", F.coalesce("root", "fingerprint").alias("root")), "grouped")
-
-    # Of two values one bit apart, one has the bit set: it alone looks up the other.
-    def one_bit_away(i: int, at: int, width: int) -> Column:
-        value = part(F.col("fingerprint"), at, width)
-        bits = F.filter(F.sequence(F.lit(0), F.lit(width - 1)), lambda bit: F.getbit(value, bit) == 1)
-        return F.transform(bits, lambda bit: F.struct(
-            F.lit(i).alias("part"), value.bitwiseXOR(F.call_function("shiftleft", F.lit(1).cast("long"), bit)).alias("key"),
-            F.lit(False).alias("same")))
-
-    probes = [F.array(*[F.struct(F.lit(i).alias("part"), part(F.col("fingerprint"), *s).alias("key"), F.lit(True).alias("same"))
-                        for i, s in enumerate(parts)]), *[one_bit_away(i, *s) for i, s in enumerate(parts)]]
-    asked = (grouped.select(F.col("fingerprint").alias("a"), F.col("root").alias("root_a"), F.explode(F.flatten(F.array(*probes))).alias("k"))
-             .select("a", "root_a", "k.*"))
-    held = grouped.select(F.col("fingerprint").alias("b"), F.col("root").alias("root_b"), keys.alias("k")).select("b", "root_b", "k.*")
-    rest = asked.join(held, (asked["part"] == held["part"]) & (asked["key"] == held["key"])
-                      & (~F.col("same") | (F.col("a") < F.col("b"))) & (F.col("root_a") != F.col("root_b"))
-                      & (_distance(F.col("a"), F.col("b")) <= max_bits))
-    return stars.unionByName(rest.select("a", "b").distinct())
+    table = grouped.select("fingerprint", "root", keys.alias("k")).select("fingerprint", "root", "k.*")
+    order = F.xxhash64("fingerprint", F.lit(turn)) if turn else F.col("fingerprint")
+    pivots = (table.groupBy("part", "key").agg(F.min(F.struct(order.alias("order"), F.col("fingerprint").alias("pivot"), F.col("root").alias("to"))).alias("p"),
+                                               F.min("root").alias("low"), F.max("root").alias("high"))
+              .filter("low != high").select("part", "key", "p.pivot", "p.to"))
+    return (table.join(pivots, ["part", "key"])
+            .filter((F.col("root") != F.col("to")) & (_distance(F.col("fingerprint"), F.col("pivot")) <= max_bits))
+            .select(F.col("root").alias("a"), F.col("to").alias("b")).distinct().checkpoint())
+
+
+def _remaining(grouped: DataFrame, parts: list[tuple[int, int]], max_bits: int) -> DataFrame:
+    """All links between groups, found by looking up the ball of one bit around every segment.
+
+    Of two groups the smaller one looks up the larger one. A fingerprint skips entries without a group
+    larger than its own, so the members of a large group are not compared with each other.
+    """
+    sizes = grouped.groupBy("root").agg(F.count(F.lit(1)).alias("n")).filter("n > 1").withColumnRenamed("root", "of")
+    ranked = grouped.join(sizes, grouped["root"] == sizes["of"], "left").select(
+        "fingerprint", F.struct(F.coalesce("n", F.lit(1)).alias("n"), "root").alias("group"))
+
+    def ball(i: int, at: int, width: int) -> Column:
+        value = _part(F.col("fingerprint"), at, width)
+        flips = F.array(F.lit(0).cast("long"), *[F.lit(1 << bit).cast("long") for bit in range(width)])
+        return F.transform(flips, lambda flip: F.struct(F.lit(i).alias("part"), value.bitwiseXOR(flip).alias("key")))
+
+    asked = (ranked.select(F.col("fingerprint").alias("asks"), F.col("group").alias("own"),
+                           F.explode(F.flatten(F.array(*[ball(i, *s) for i, s in enumerate(parts)]))).alias("k"))
+             .select("asks", "own", "k.*"))
+    keys = F.explode(F.array(*[F.struct(F.lit(i).alias("part"), _part(F.col("fingerprint"), *s).alias("key")) for i, s in enumerate(parts)]))
+    held = ranked.select("fingerprint", "group", keys.alias("k")).select("fingerprint", "group", "k.*")
+    largest = held.groupBy("part", "key").agg(F.max("group").alias("largest"))
+    return (asked.join(largest, ["part", "key"]).filter("own < largest").join(held, ["part", "key"])
+            .filter((F.col("own") < F.col("group")) & (_distance(F.col("asks"), F.col("fingerprint")) <= max_bits))
+            .select(F.col("own.root").alias("a"), F.col("group.root").alias("b")).distinct())
+
+
+def linked_fingerprints(distinct: DataFrame, max_bits: int) -> DataFrame:
+    """(``fingerprint``, ``root``) of every fingerprint of ``distinct``: the lowest one reachable over links within ``max_bits``.
+
+    First each table entry is compared with one of its members, as long as that joins many groups. The
+    full search then only looks for links between groups that are still apart. What leaves a step
+    are pairs of groups, so a group of n near copies never emits n squared pairs.
+    """
+    parts = segments(max_bits)
+    grouped = staged(distinct.select("fingerprint", F.col("fingerprint").alias("root")), "grouped")
+    n = grouped.count()
+    for turn in itertools.count():
+        stars = _stars(grouped, parts, max_bits, turn)
+        joined = stars.count()
+        if joined:
+            grouped = _merged(grouped, stars)
+        if joined * 50 <= n:
+            return _merged(grouped, _remaining(grouped, parts, max_bits))
 
 
 def simhash_groups(df: DataFrame, identity: str, shingle: int = 4, max_bits: int = 4, text: str = "text") -> DataFrame:
@@ -110,9 +139,7 @@ def simhash_groups(df: DataFrame, identity: str, shingle: int = 4, max_bits: int
     """
     marked = staged(fingerprints(df, identity, shingle, text), "fingerprints")
     distinct = marked.groupBy("fingerprint").agg(F.min(identity).alias("first"))
-    roots = connected_components(near_fingerprints(distinct.select("fingerprint"), max_bits))
-    rooted = (distinct.join(roots, distinct["fingerprint"] == roots["node"], "left")
-              .select("fingerprint", "first", F.coalesce("root", "fingerprint").alias("root")))
+    rooted = distinct.join(linked_fingerprints(distinct, max_bits), "fingerprint")
     names = rooted.groupBy("root").agg(F.min("first").alias("component"))
     return marked.join(rooted.join(names, "root").select("fingerprint", "component"), "fingerprint").select(
         identity, "fingerprint", "component")

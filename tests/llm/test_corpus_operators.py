@@ -172,14 +172,14 @@ def test_simhash_groups_equal_all_pairs(spark):
                 at ^= (1 << int(bit)) if bit < 63 else -(1 << 63)
             prints.add(at)
     df = spark.createDataFrame([(p,) for p in prints], "fingerprint long")
-    got = {r["node"]: r["root"] for r in connected_components(simhash.near_fingerprints(df, 4)).collect()}
+    got = {r["fingerprint"]: r["root"] for r in simhash.linked_fingerprints(df, 4).collect()}
     group = {p: {p} for p in prints}
     for a, b in itertools.combinations(prints, 2):
         if bin((a ^ b) & (2 ** 64 - 1)).count("1") <= 4 and group[a] is not group[b]:
             group[a] |= group[b]
             for x in group[b]:
                 group[x] = group[a]
-    assert {p: got.get(p, p) for p in prints} == {p: min(g) for p, g in group.items()}
+    assert got == {p: min(g) for p, g in group.items()}
 
 
 def test_simhash_counts_shingles_with_repeats(spark, docs):
@@ -194,6 +194,14 @@ def test_simhash_counts_shingles_with_repeats(spark, docs):
     assert got[0] == got[1] == got[2] == 0 and got[5] == got[6] == 4
 
 
+def test_vectors_are_compared_within_every_length(spark):
+    near = lambda n: [[1.0] * n, [1.0] * (n - 1) + [1.1], [1.0] * (n - 1) + [0.9]]
+    vectors = [*near(3), *near(3), *near(2), *near(5), [1.0]]
+    df = spark.createDataFrame(list(enumerate(vectors)), "vec_id long, v array<double>")
+    got = {r["vec_id"]: (r["n_links"], r["component"]) for r in embeddings.near_vectors(df, "vec_id", "v").collect()}
+    assert got == {i: (5, 0) if i < 6 else (2, 6) if i < 9 else (2, 9) if i < 12 else (0, 12) for i in range(13)}
+
+
 def test_near_vectors_equal_all_pairs(spark, monkeypatch):
     monkeypatch.setattr(embeddings, "BLOCK", 32)
     rng = np.random.default_rng(3)
@@ -291,6 +299,56 @@ def test_wrappers_with_furniture_words_keep_their_article(opening):
             assert read.text(trees.odds(np.array(read.features(), float)).tolist()) == want
 
 
+# Made-up pages of one site: menu, advert, article and copyright line, in elements that say so.
+SITE_PAGE = ("<!DOCTYPE html><html><head><title>{0}</title><script>var t='</p>'</script></head><body><nav><ul><li><a href=/a>Home {0}</a></li>"
+             "<li><a href=/b>News</a></li></ul></nav><div class=ad>Buy {0} new shoes today.</div><article><h1>Head {0}</h1>{1}</article>"
+             "<footer>&copy; {0} Site</footer></body></html>")
+FIRST = "First paragraph of the article, which is long enough to count. " * 3
+SOUND = f"<h1>Head</h1><p>{FIRST}</p><p>Two.</p>"
+
+
+@pytest.fixture(scope="module")
+def page_model():
+    rng = random.Random(6)
+    body = lambda: "".join(f"<p>{' '.join(rng.choices('abcdefgh', k=rng.randint(3, 90)))}.</p>" for _ in range(rng.randint(1, 9)))
+    return html.fit_trees([SITE_PAGE.format(i, body()) for i in range(150)])
+
+
+@pytest.mark.parametrize("body", [
+    f"<article><h1>Head</h1><svg/><p>{FIRST}</p><p>Two.</p></article><footer>x</footer>",
+    f"<article><h1>Head</h1><button>Share<p>{FIRST}</p><p>Two.</p></article><footer>x</footer>",
+    f"<nav><a href=/>Home</a></nav><article><header><h1>Head</h1></header><p>{FIRST}</p><p>Two.</p></article><footer>x</footer>",
+    f"<nav><a href=/>Home</a></nav><div class=post><div class='entry-header'><h1>Head</h1></div><p>{FIRST}</p><p>Two.</p></div><footer>x</footer>",
+    f"<article><h1>Head</h1><p class='social-history'>{FIRST}</p><section class='related-work'><p>Two.</p></section></article>",
+    f"<article>{SOUND}<div class='comments-area'><p>Nice one!</p></div></article><div id=comments><p>I liked it</p></div>",
+    f"<div class=sidebar>Hi there</div><div>{SOUND}</div><div class=cookie-notice>We use cookies.</div><section id=comments><p>I liked it</p></section>",
+    f"<div><a href=/a>Home</a> <a href=/b>News</a></div><div>Buy new shoes today.</div><div>{SOUND}</div><div>&copy; 2026 Site</div>"])
+def test_main_text_of_pages_unlike_the_sample(page_model, body):
+    page = html.Page(f"<!DOCTYPE html><html><head><title>T</title></head><body>{body}</body></html>")
+    assert page.text(page_model.odds(np.array(page.features(), float)).tolist()) == f"Head\n\n{FIRST.strip()}\n\nTwo."
+
+
+def test_main_text_of_held_out_pages_without_telling_names(page_model):
+    rng = random.Random(7)
+    for i in range(100):
+        texts = [" ".join(rng.choices("ijklmnop", k=rng.randint(5, 90))) + "." for _ in range(rng.randint(2, 9))]
+        source = SITE_PAGE.format(i, "".join(f"<p>{t}</p>" for t in texts)).replace(" class=ad", "")
+        for name in ("nav", "article", "footer"):
+            source = source.replace(f"<{name}>", "<div>").replace(f"</{name}>", "</div>")
+        page = html.Page(source)
+        assert page.text(page_model.odds(np.array(page.features(), float)).tolist()) == "\n\n".join([f"Head {i}", *texts])
+
+
+def test_recurring_text_teaches_pages_without_article_elements():
+    rng = random.Random(9)
+    page = "<div><a href=/>Home</a></div><div class=x1>{0}</div><div class=x2>Call us any time.</div>"
+    text = lambda: "".join(f"<p>{' '.join(rng.choices('abcdefgh', k=30))}.</p>" for _ in range(3))
+    model = html.fit_trees([page.format(text()) for _ in range(60)])
+    for body in (text() for _ in range(20)):
+        read = html.Page(page.format(body))
+        assert read.text(model.odds(np.array(read.features(), float)).tolist()) == body.replace("</p><p>", "\n\n")[3:-4]
+
+
 def test_hidden_is_an_attribute_of_its_own():
     assert "hidden" in html.mark_words("div", " id=a hidden") and "hidden" in html.mark_words("div", ' HIDDEN="" id="a"')
     for other in ('style="overflow:hidden"', 'aria-hidden="false"', 'title="hidden"', 'class="overflow-x-hidden"', "data-hidden"):
