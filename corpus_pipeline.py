@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyflow.llm import lines, mixing, packing, quality, simhash
-from tallyflow.llm.common import staged, word_count
+from tallyflow.llm.common import staged, stored_place, word_count
 from tallyflow.llm.queries import SOURCE_SHAPES, SOURCE_WEIGHTS, good_labels
 from tallyflow.sources.tables import read_table
 
@@ -50,8 +50,11 @@ def mix_sources(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFr
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Token sequences of at most 1024 ids, without padding."""
-    return packing.pack_documents(docs.select("doc_id", "source", "text"))
+    """Token sequences of at most 1024 ids, without padding; sorted by ``place`` and ``start`` they are in training order.
+
+    ``docs`` must be read from the files that the mixed documents were written to.
+    """
+    return packing.pack_documents(docs.select("doc_id", "source", "text", stored_place(docs).alias("place")))
 
 
 STAGES = [
