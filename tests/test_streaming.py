@@ -64,6 +64,18 @@ def test_lateness_drops_rows_of_closed_windows(spark):
     assert latest[(0, "red")] in (5, 21)
 
 
+def test_on_time_totals_keep_their_watermark_across_a_stop(spark):
+    from tallyflow.plans import streams
+    root = new_work_dir(spark, "t-on-time")
+    totals = lambda: {(r["window_start"].timestamp() / 60, r["team"]): r["total_score"] for r in
+                      streams.on_time_team_totals(message_stream(spark, root + "/in", None, 1), root).collect()}
+    _messages(root + "/in", LATE_BATCHES[:4])
+    assert totals() == {(0, "red"): 5, (120, "blue"): 2, (180, "blue"): 8}
+    # After the stop: two rows of a closed window, and a copy of a message that counted.
+    _messages(root + "/in", [*LATE_BATCHES, [("4", "bob", "blue", 8, 200)]])
+    assert totals() == {(0, "red"): 5, (120, "blue"): 2, (180, "blue"): 8}
+
+
 def test_closed_windows_leave_the_state(spark):
     root = new_work_dir(spark, "t-levels")
     # Made-up messages: one an hour for half a day, each in a batch of its own.
