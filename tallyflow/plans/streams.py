@@ -13,7 +13,7 @@ from tallyflow.functions.timefn import to_millis
 from tallyflow.operators import events as ev, messages as msg, windows
 from tallyflow.plans.corpus import DEFAULT_SPREAD_MIN, SPREAD_SPAN_MS
 from tallyflow.sources.tables import CORPUS_LINES, new_work_dir
-from tallyflow.streaming import leaderboard as lb, operators as sops, sinks
+from tallyflow.streaming import leaderboard as lb, milestones, operators as sops, sinks
 from tallyflow.streaming.sources import message_stream, table_stream
 
 
@@ -149,6 +149,13 @@ def tournament_leaderboard_job(spark: SparkSession, tables_dir: str, start: str
     return lb.tournament_standings(spark, opts)
 
 
+def team_milestone_job(spark: SparkSession, tables_dir: str, step: int = 5000) -> DataFrame:
+    """When each team's all-time score first passed each multiple of ``step``, announced once from the message stream."""
+    root = new_work_dir(spark, "milestones")
+    sinks.run_to_end(milestones.start_score_intake(message_stream(spark, tables_dir), f"{root}/scores", f"{root}/state"))
+    return milestones.announce_milestones(spark, f"{root}/scores", f"{root}/tables", step)
+
+
 # --- independent statements of the results, in DuckDB SQL -------------------------------
 
 # Distinct messages with their payload parsed by the score log rules.
@@ -220,3 +227,11 @@ SELECT 'team' AS board, make_timestamp(ws_ms * 1000) AS window_start, team AS na
 FROM played WHERE epoch_us(publish_time) < (ws_ms + 3600000 + 7200000) * 1000 GROUP BY ws_ms, team
 UNION ALL
 SELECT 'user', TIMESTAMP '2026-03-04 00:00:00', "user", CAST(sum(score) AS BIGINT) FROM played GROUP BY "user\""""
+
+TEAM_MILESTONES_SQL = PARSED_MESSAGES_SQL + """,
+totals AS (SELECT team, publish_time, message_id, CAST(sum(score) OVER (PARTITION BY team ORDER BY publish_time, message_id
+                  ROWS UNBOUNDED PRECEDING) AS BIGINT) AS total_score FROM timed),
+marks AS (SELECT *, total_score - (total_score % 5000 + 5000) % 5000 AS milestone FROM totals),
+ranked AS (SELECT *, max(milestone) OVER (PARTITION BY team ORDER BY publish_time, message_id
+                  ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS best FROM marks)
+SELECT team, milestone, total_score, publish_time AS reached_at FROM ranked WHERE milestone > greatest(coalesce(best, 0), 0)"""
