@@ -1,4 +1,4 @@
-"""Queries about single words of the corpus: where they are used, and which are probably misspelt."""
+"""Queries about the vocabulary of the corpus: where words are used, which are probably misspelt, and which documents share them."""
 
 from __future__ import annotations
 
@@ -8,7 +8,8 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyflow.functions.text import matches_whole, words
-from tallyflow.plans.corpus import WORDS_SQL, corpus, count_words
+from tallyflow.operators.similarity import closest_documents
+from tallyflow.plans.corpus import WORDS_SQL, corpus, count_words, word_counts_per_source
 
 #: Successive lines of a document whose words one task puts in order.
 BLOCK_LINES = 10_000
@@ -91,6 +92,11 @@ def spelling_suggestion_job(spark: SparkSession, tables_dir: str, factor: int =
             .select("word", "count", "best.suggestion", (-F.col("best.less")).alias("suggestion_count")))
 
 
+def related_documents_job(spark: SparkSession, tables_dir: str, k: int = 5) -> DataFrame:
+    """For every document the ``k`` others closest to it in vocabulary, as further reading."""
+    return closest_documents(word_counts_per_source(spark, tables_dir), k)
+
+
 # --- independent statements of the results, in DuckDB SQL -------------------------------
 
 CONCORDANCE_SQL = r"""
@@ -114,3 +120,16 @@ near AS (SELECT *, row_number() OVER (PARTITION BY a ORDER BY suggestion_count D
          WHERE p + s >= greatest(m, n) - 1
                OR m = n AND p + s = n - 2 AND a[p + 1] = b[p + 2] AND a[p + 2] = b[p + 1])
 SELECT a AS word, count, b AS suggestion, suggestion_count FROM near WHERE place = 1"""
+
+RELATED_DOCUMENTS_SQL = WORDS_SQL + """,
+tf AS (SELECT source_file, word, count(*) AS n FROM occ GROUP BY ALL),
+df AS (SELECT word, count(*) AS held FROM tf GROUP BY word),
+weights AS (SELECT source_file, word, n * ln((SELECT count(DISTINCT source_file) FROM tf) / held) AS w FROM tf JOIN df USING (word)),
+norms AS (SELECT source_file, sqrt(sum(w * w)) AS norm FROM weights GROUP BY source_file),
+dots AS (SELECT a.source_file, b.source_file AS related_file, sum(a.w * b.w) AS dot
+         FROM weights a JOIN weights b ON a.word = b.word AND a.source_file <> b.source_file WHERE a.w > 0 GROUP BY ALL),
+near AS (SELECT d.source_file, related_file, round(dot / (x.norm * y.norm), 6) AS similarity
+         FROM dots d JOIN norms x ON x.source_file = d.source_file JOIN norms y ON y.source_file = related_file),
+ranked AS (SELECT source_file, CAST(row_number() OVER (PARTITION BY source_file ORDER BY similarity DESC, related_file) AS INTEGER) AS rank,
+                  related_file, similarity FROM near WHERE similarity > 0)
+SELECT * FROM ranked WHERE rank <= 5"""
