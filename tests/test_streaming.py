@@ -5,7 +5,8 @@ import os
 import pandas as pd
 from pyspark.sql import functions as F
 
-from tallyflow.sources.tables import new_work_dir
+from tallyflow.plans import streams
+from tallyflow.sources.tables import CORPUS_LINES, new_work_dir
 from tallyflow.streaming import operators as sops, sinks
 from tallyflow.streaming.sources import message_stream
 
@@ -24,7 +25,7 @@ def _messages(folder, batches):
             "message_id": [r[0] for r in rows],
             "publish_time": pd.to_datetime([1_700_000_000_000 + i * 1000] * len(rows), unit="ms", utc=True),
             "data": [f"{u},{t},{s},{m * MIN}" for _, u, t, s, m in rows],
-            "attributes": [{"timestamp_ms": str(m * MIN), "origin": None} for *_, m in rows],
+            "attributes": [{"timestamp_ms": str(m * MIN), "origin": "client/web"} for *_, m in rows],
         })
         path = os.path.join(_local(folder), f"b{i:03d}.parquet")
         pdf.to_parquet(path, coerce_timestamps="us")
@@ -253,3 +254,19 @@ def test_bounded_dedup_still_drops_late_copies(spark):
     run()
     ids = sorted(r["message_id"] for r in sinks.read_folder(spark, root + "/out").collect())
     assert ids == ["1", "2", "3"]
+
+
+def _stored_in_parts(spark):
+    """A table folder in which made-up messages and lines fill several files each, beside another table."""
+    tables = new_work_dir(spark, "t-parts")
+    _messages(tables + "/score_messages.parquet", [[("1", "ann", "red", 1, 10), ("2", "bob", "red", 2, 20)],
+                                                   [("1", "ann", "red", 1, 10), ("3", "ann", "red", 4, 70)]])
+    _messages(tables + "/other_messages.parquet", [[("9", "eve", "red", 99, 10)]])
+    lines = spark.createDataFrame([("a.txt", i, "one two") for i in range(20)], CORPUS_LINES)
+    lines.repartition(3).write.parquet(tables + "/corpus_lines.parquet")
+    return tables
+
+
+def test_events_of_a_message_table_in_several_files(spark):
+    rows = streams.read_score_stream(spark, _stored_in_parts(spark)).collect()
+    assert sorted((r["message_id"], r["user"], r["score"]) for r in rows) == [("1", "ann", 1), ("2", "bob", 2), ("3", "ann", 4)]
