@@ -270,3 +270,8 @@ def _stored_in_parts(spark):
 def test_events_of_a_message_table_in_several_files(spark):
     rows = streams.read_score_stream(spark, _stored_in_parts(spark)).collect()
     assert sorted((r["message_id"], r["user"], r["score"]) for r in rows) == [("1", "ann", 1), ("2", "bob", 2), ("3", "ann", 4)]
+
+
+def test_distinct_messages_of_a_table_in_several_files(spark):
+    rows = streams.stream_message_dedup(spark, _stored_in_parts(spark)).collect()
+    assert sorted(r["message_id"] for r in rows) == ["1", "2", "3"]
