@@ -275,3 +275,8 @@ def test_events_of_a_message_table_in_several_files(spark):
 def test_distinct_messages_of_a_table_in_several_files(spark):
     rows = streams.stream_message_dedup(spark, _stored_in_parts(spark)).collect()
     assert sorted(r["message_id"] for r in rows) == ["1", "2", "3"]
+
+
+def test_team_totals_of_a_table_in_several_files(spark):
+    rows = streams.stream_team_window_totals(spark, _stored_in_parts(spark)).collect()
+    assert sorted((r["window_start"].timestamp() / 60, r["team"], r["total_score"]) for r in rows) == [(0, "red", 3), (60, "red", 4)]
