@@ -280,3 +280,8 @@ def test_distinct_messages_of_a_table_in_several_files(spark):
 def test_team_totals_of_a_table_in_several_files(spark):
     rows = streams.stream_team_window_totals(spark, _stored_in_parts(spark)).collect()
     assert sorted((r["window_start"].timestamp() / 60, r["team"], r["total_score"]) for r in rows) == [(0, "red", 3), (60, "red", 4)]
+
+
+def test_user_totals_of_a_table_in_several_files(spark):
+    rows = streams.stream_user_running_totals(spark, _stored_in_parts(spark)).collect()
+    assert sorted((r["user"], r["total_score"], r["events"]) for r in rows) == [("ann", 5, 2), ("bob", 2, 1)]
