@@ -285,3 +285,10 @@ def test_team_totals_of_a_table_in_several_files(spark):
 def test_user_totals_of_a_table_in_several_files(spark):
     rows = streams.stream_user_running_totals(spark, _stored_in_parts(spark)).collect()
     assert sorted((r["user"], r["total_score"], r["events"]) for r in rows) == [("ann", 5, 2), ("bob", 2, 1)]
+
+
+def test_word_counts_of_a_table_in_several_files(spark):
+    counts = {}
+    for r in streams.stream_windowed_word_count(spark, _stored_in_parts(spark)).collect():
+        counts[r["word"]] = counts.get(r["word"], 0) + r["count"]
+    assert counts == {"one": 20, "two": 20}
