@@ -8,6 +8,7 @@ import pytest
 
 from tallyflow.operators import similarity
 from tallyflow.plans import vocabulary as V
+from tallyflow.sources.tables import new_work_dir
 
 from .conftest import assert_same_rows, duck
 
@@ -59,3 +60,24 @@ def test_nothing_to_compare(spark):
     schema = "source_file string, word string, count long"
     assert similarity.closest_documents(spark.createDataFrame([], schema)).count() == 0
     assert similarity.closest_documents(spark.createDataFrame([("a", "x", 1), ("b", "x", 2)], schema)).count() == 0
+
+
+def test_many_blocks_and_tiles_give_the_same_documents(spark, monkeypatch):
+    monkeypatch.setattr(similarity, "SMALL_BLOCK", 200)
+    monkeypatch.setattr(similarity, "TILE", 7)
+    monkeypatch.setattr(similarity, "FIRST_WORDS", 5)
+    rng = random.Random(3)
+    docs = {f"d{i:03d}": rng.choices([f"w{j}" for j in range(40)], k=rng.randint(1, 30)) for i in range(80)}
+    counts = spark.createDataFrame([(f, w, n) for f, words in docs.items() for w, n in Counter(words).items()], "source_file string, word string, count long")
+    assert rows(similarity.closest_documents(counts, 3)) == closest(docs, 3)
+
+
+def test_pairs_of_documents_are_not_stored(spark, monkeypatch):
+    root = new_work_dir(spark, "t-related")
+    monkeypatch.setattr(similarity, "new_work_dir", lambda *_: root)
+    rng = random.Random(5)
+    counts = [(f"d{i:03d}", f"w{w}", 1) for i in range(200) for w in rng.sample(range(40), 10)]
+    found = similarity.closest_documents(spark.createDataFrame(counts, "source_file string, word string, count long"))
+    assert found.count() == 200 * 5
+    stored = spark.read.option("recursiveFileLookup", "true").schema("doc string").parquet(root)
+    assert stored.count() < 2 * len(counts)
