@@ -112,6 +112,22 @@ def test_dedup_and_running_totals_survive_a_restart(spark):
     assert revs.where(F.col("batch_id").isNull()).count() == 0
 
 
+def test_many_users_share_state_rows(spark):
+    from tallyflow.operators import messages as msg
+    from tallyflow.streaming.state import STATE_BUCKETS
+    root = new_work_dir(spark, "t-many")
+    # Made-up messages: users 0 to 599, then 300 to 899, each with two messages a batch.
+    _messages(root + "/in", [[(f"{b}-{i}", f"u{i // 2}", "red", i % 2 + 1, 10) for i in range(600 * b, 600 * b + 1200)] for b in (0, 1)])
+    events = msg.parse_messages(message_stream(spark, root + "/in", None, 1))
+    query = sinks.start_to_folder(sops.user_revisions(events), root + "/out", root + "/ck")
+    sinks.run_to_end(query)
+    assert query.lastProgress["stateOperators"][0]["numRowsTotal"] <= STATE_BUCKETS
+    got = sorted((r["batch_id"], r["user"], r["total_score"], r["events"], r["revision"])
+                 for r in sinks.read_folder(spark, root + "/out").collect())
+    assert got == sorted([(0, f"u{i}", 3, 2, 1) for i in range(600)] + [(1, f"u{i}", 6, 4, 2) for i in range(300, 600)]
+                         + [(1, f"u{i}", 3, 2, 1) for i in range(600, 900)])
+
+
 def test_tournament_resumes_and_leaves_out_messages_after_the_close(spark):
     from tallyflow.streaming import leaderboard as lb
     root = new_work_dir(spark, "t-tournament")
