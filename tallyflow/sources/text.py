Load new log files without summarizing their lines for every table

Symptom: score_ingest_job read the stored log lines eight times for each load, also lines loaded before.
Evidence: Numbering lines needs a row count for each split, which was taken again for every table written and for the storing times; each pass also opened files loaded in the last ten minutes.
Fix: The summary of new splits, one row each, is stored first. It gives line numbers and storing times, ends a load with nothing new, and tells from when on stored files have to be opened.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1979 -> 1619 s, shuffle 3.31 -> 0.99 GB, spill 0.00 -> 0.00 GB, read 6.57 -> 4.70 GB, longest task 12 -> 9 s, peak JVM execution memory of a task 436 -> 336 MB; at 6 GB of input CPU 6705 -> 5317 s, shuffle 19.73 -> 5.93 GB, spill 0.00 -> 0.00 GB, read 39.53 -> 28.40 GB, longest task 31 -> 15 s, peak JVM execution memory of a task 472 -> 438 MB; with hot keys, at 1 GB of input CPU 1721 -> 1758 s, shuffle 3.31 -> 0.99 GB, spill 0.00 -> 0.00 GB, read 6.57 -> 4.70 GB, longest task 9 -> 10 s, peak JVM execution memory of a task 436 -> 336 MB.

@@ -23,14 +23,21 @@ def scan_text(spark: SparkSession, path: str, **options: str) -> DataFrame:
         F.col("value").alias("line"), *[c for c in raw.columns if c != "value"]))
 
 
-def number_lines(rows: DataFrame) -> DataFrame:
+def split_sizes(rows: DataFrame, *more: Column) -> DataFrame:
+    """One row for each split of a file with its smallest ``row`` and its number of rows, and the aggregates ``more``."""
+    return rows.groupBy("source_file", "block").agg(F.min("row").alias("_first"), F.count(F.lit(1)).alias("_n"), *more)
+
+
+def number_lines(rows: DataFrame, splits: DataFrame | None = None) -> DataFrame:
     """Replace ``block`` and ``row`` by ``line_no``, exact and 1-based per ``source_file``.
 
     No file is sent to one task for this: every split of a file (``block``: its first byte) is
     read by one task in order, so a line's position inside its split is its ``row`` minus the
     split's smallest one, and a summary with one row per split gives the lines before it.
+    Callers that number the same rows several times pass the stored result of ``split_sizes``;
+    only lines of files in it are returned.
     """
-    blocks = rows.groupBy("source_file", "block").agg(F.min("row").alias("_first"), F.count(F.lit(1)).alias("_n"))
+    blocks = (split_sizes(rows) if splits is None else splits).select("source_file", "block", "_first", "_n")
     earlier = Window.partitionBy("source_file").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
     blocks = blocks.withColumn("_before", F.coalesce(F.sum("_n").over(earlier), F.lit(0))).drop("_n")
     line_no = (F.col("row") - F.col("_first") + F.col("_before") + 1).cast("bigint")

@@ -13,7 +13,8 @@ from pyspark.sql.streaming import StreamingQuery
 from tallyflow.functions.timefn import DEFAULT_START_MS, DEFAULT_STOP_MS
 from tallyflow.operators import events as ev
 from tallyflow.sources import versions
-from tallyflow.sources.text import number_lines
+from tallyflow.sources.tables import new_work_dir
+from tallyflow.sources.text import number_lines, split_sizes
 from tallyflow.streaming import sinks
 
 EVENTS = "upload STRING, user STRING, team STRING, score INT, ts_ms BIGINT, event_day DATE"
@@ -38,14 +39,8 @@ def start_log_intake(spark: SparkSession, path: str, folder: str, state_dir: str
     return sinks.start_to_folder(ev.with_parse(lines), folder, state_dir, trigger)
 
 
-def stored_lines(spark: SparkSession, folder: str, since_ms: int | None = None,
-                 without: DataFrame | None = None) -> DataFrame:
-    """Stored lines: ``source_file, line_no, line, user, team, score, ts_ms, reason`` (null if valid), ``stored_ms``.
-
-    The stream writes the lines of a split in order, so their row numbers in the stored files, taken
-    in turn if a split filled several, give their line numbers. With ``since_ms`` only files
-    stored from then on are opened; source files in ``without`` are left out.
-    """
+def _stored_rows(spark: SparkSession, folder: str, since_ms: int | None, without: DataFrame | None) -> DataFrame:
+    """Stored lines before they are numbered: ``block`` and ``row`` tell where each was stored."""
     stored = spark.read.schema(STORED).parquet(folder)
     stored_ms = F.unix_millis("_metadata.file_modification_time")
     if since_ms is not None:
@@ -53,7 +48,31 @@ def stored_lines(spark: SparkSession, folder: str, since_ms: int | None = None,
     piece = F.regexp_extract("_metadata.file_name", r"-c(\d+)\.", 1).cast("int")
     rows = stored.select("source_file", F.struct("block", piece.alias("piece")).alias("block"), F.col("_metadata.row_index").alias("row"),
                          "line", *ev.EVENT_FIELDS, "reason", stored_ms.alias("stored_ms"))
-    return number_lines(rows.join(without, "source_file", "left_anti") if without is not None else rows)
+    return rows.join(without, "source_file", "left_anti") if without is not None else rows
+
+
+def stored_lines(spark: SparkSession, folder: str, since_ms: int | None = None,
+                 without: DataFrame | None = None, splits: DataFrame | None = None) -> DataFrame:
+    """Stored lines: ``source_file, line_no, line, user, team, score, ts_ms, reason`` (null if valid), ``stored_ms``.
+
+    The stream writes the lines of a split in order, so their row numbers in the stored files, taken
+    in turn if a split filled several, give their line numbers. With ``since_ms`` only files
+    stored from then on are opened; source files in ``without`` are left out. With ``splits``, the
+    result of ``new_splits``, the lines are those of its files.
+    """
+    return number_lines(_stored_rows(spark, folder, since_ms, without), splits)
+
+
+def new_splits(spark: SparkSession, folder: str, since_ms: int | None, without: DataFrame | None) -> DataFrame:
+    """One stored row for each split of the source files that ``stored_lines`` would return, with when it was stored.
+
+    No text is read for this. It tells whether there is anything to load, and from when on.
+    """
+    splits = split_sizes(_stored_rows(spark, folder, since_ms, without),
+                         F.min("stored_ms").alias("since_ms"), F.max("stored_ms").alias("stored_ms"))
+    path = new_work_dir(spark, "splits")
+    splits.write.parquet(path)
+    return spark.read.schema(splits.schema).parquet(path)
 
 
 def load_uploads(spark: SparkSession, folder: str, table_dir: str) -> tuple[DataFrame, DataFrame]:
@@ -71,14 +90,15 @@ def load_uploads(spark: SparkSession, folder: str, table_dir: str) -> tuple[Data
     newest = known.agg(F.max("stored_ms")).first()[0]
     since = None if newest is None else newest - CLOCK_SKEW_MS
     recent = known.where(F.col("stored_ms") >= since).select("source_file") if newest is not None else None
-    lines = stored_lines(spark, folder, since, recent)
-
-    change = versions.next_change(spark, table_dir)
-    files = ev.upload_fingerprints(lines).withColumnRenamed("copy_group", "upload")
-    stored = lines.groupBy("source_file").agg(F.max("stored_ms").alias("stored_ms"))
-    versions.add_rows(files.join(stored, "source_file").select("source_file", "upload", "stored_ms"), table_dir, "files", change)
-    files = spark.read.schema(FILES).parquet(versions.change_path(table_dir, "files", change))
-    if not files.isEmpty():
+    splits = new_splits(spark, folder, since, recent)
+    since = splits.agg(F.min("since_ms")).first()[0]
+    if since is not None:
+        lines = stored_lines(spark, folder, since, splits=splits)
+        change = versions.next_change(spark, table_dir)
+        files = ev.upload_fingerprints(lines).withColumnRenamed("copy_group", "upload")
+        stored = splits.groupBy("source_file").agg(F.max("stored_ms").alias("stored_ms"))
+        versions.add_rows(files.join(stored, "source_file").select("source_file", "upload", "stored_ms"), table_dir, "files", change)
+        files = spark.read.schema(FILES).parquet(versions.change_path(table_dir, "files", change))
         chosen = (files.join(known.select("upload"), "upload", "left_anti")
                   .groupBy("upload").agg(F.min("source_file").alias("source_file")))
         in_range: Column = (F.col("ts_ms") > DEFAULT_START_MS) & (F.col("ts_ms") < DEFAULT_STOP_MS)

@@ -1,6 +1,7 @@
 """Tables that change by commits: log loading and merges, also after a stop."""
 
 import os
+import re
 
 import pytest
 from pyspark.sql import functions as F
@@ -111,6 +112,24 @@ def test_a_load_opens_only_newly_stored_files(spark, intake, monkeypatch):
     assert intake.load()[0] == [("ann", 1), ("bo", 2)]
 
 
+def test_a_load_reads_stored_lines_once_for_each_table(spark, intake, monkeypatch):
+    scans, write = [], versions.add_rows
+
+    def counted(df, root, table, change, part=None):
+        plan = df._jdf.queryExecution().optimizedPlan().toString()
+        scans.append((table, len(re.findall(r"Relation \[source_file#\d+,block#\d+L?,line#", plan))))
+        write(df, root, table, change, part)
+    monkeypatch.setattr(versions, "add_rows", counted)
+    # Made-up logs; the second arrival holds a copy of a loaded file and an empty file.
+    intake(a="ann,red,1,5\nbad\n")
+    assert intake.load() == ([("ann", 1)], [(2, "missing_field")])
+    intake(b="bo,red,2,5\n\n", copy="ann,red,1,5\nbad\n", empty="")
+    both = [("ann", 1), ("bo", 2)], [(2, "missing_field"), (2, "missing_field")]
+    assert intake.load() == both
+    assert scans == [("files", 1), ("events", 1), ("quarantine", 1)] * 2
+    assert intake.load() == both and len(scans) == 6  # nothing new, nothing written
+
+
 def test_lines_are_numbered_when_a_split_fills_several_files(spark, intake):
     spark.conf.set("spark.sql.files.maxRecordsPerFile", "3")
     try:
