Update the activity report from new loads and the days they bear on

Symptom: Each run of active_users_job read every event ever loaded again, and went through the stored users of all days three times for the report.
Evidence: New users were looked for in the whole events table. The days to report again were found by joins on date differences, which compare each user's day with each new day and can't leave out folders.
Fix: The last load that the report holds is noted once its users are stored; later runs read events loaded after it. Days to report again are named in filters, so only their folders are read, and once.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 2031 -> 1739 s, shuffle 4.08 -> 1.62 GB, spill 0.00 -> 0.00 GB, read 6.23 -> 4.98 GB, longest task 9 -> 10 s, peak JVM execution memory of a task 436 -> 336 MB; at 6 GB of input CPU 7956 -> 5562 s, shuffle 24.72 -> 9.93 GB, spill 0.00 -> 0.00 GB, read 37.46 -> 30.02 GB, longest task 26 -> 26 s, peak JVM execution memory of a task 472 -> 438 MB; with hot keys, at 1 GB of input CPU 2106 -> 1394 s, shuffle 4.08 -> 1.62 GB, spill 0.00 -> 0.00 GB, read 6.23 -> 4.98 GB, longest task 12 -> 8 s, peak JVM execution memory of a task 436 -> 336 MB.

@@ -26,9 +26,14 @@ def _ledger(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.schema(LEDGER).parquet(path)
 
 
+def last_change(spark: SparkSession, root: str) -> str | None:
+    """The id of the newest valid change, or None before the first."""
+    return _ledger(spark, root).agg(F.max("change")).first()[0]
+
+
 def next_change(spark: SparkSession, root: str) -> str:
     """The id of a new change; ids sort in the order of the commits."""
-    last = _ledger(spark, root).agg(F.max("change")).first()[0]
+    last = last_change(spark, root)
     return f"{int(last[:12]) + 1 if last else 1:012d}-{uuid.uuid4().hex[:8]}"
 
 
@@ -56,9 +61,13 @@ def _read(spark: SparkSession, root: str, table: str, schema: str, folders: list
     return spark.read.option("basePath", base).schema(schema).parquet(*[f"{base}/{f}" for f in folders]).select(*columns)
 
 
-def read_rows(spark: SparkSession, root: str, table: str, schema: str) -> DataFrame:
-    """The rows that all valid changes added to ``table``. Only folder names come to the driver, one a change."""
-    return _read(spark, root, table, schema, [f"change={r[0]}" for r in _ledger(spark, root).select("change").distinct().collect()])
+def read_rows(spark: SparkSession, root: str, table: str, schema: str, after: str | None = None) -> DataFrame:
+    """The rows that all valid changes, or those later than ``after``, added to ``table``.
+
+    Only folder names come to the driver, one a change.
+    """
+    changes = _ledger(spark, root).where(F.col("change") > (after or "")).select("change").distinct()
+    return _read(spark, root, table, schema, [f"change={r[0]}" for r in changes.collect()])
 
 
 def read_latest(spark: SparkSession, root: str, table: str, schema: str, part: str) -> DataFrame:

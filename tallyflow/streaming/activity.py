@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from datetime import timedelta
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -38,27 +39,35 @@ def update_active_users(spark: SparkSession, folder: str, root: str) -> DataFram
     """Bring the report below ``root`` up to date with the log lines stored in ``folder``; returns it.
 
     One row for each UTC day with events: distinct users of that day and of the 7 and 28 days that end
-    with it. Only newly stored files are read. The users of each day are kept in a table, so late
-    events cost a new count of the days they bear on and nothing else.
+    with it. Only newly stored files and newly loaded events are read. The users of each day are kept in a
+    table, so late events cost a new count of the days they bear on and nothing else.
     """
-    events, _ = logfiles.load_uploads(spark, folder, f"{root}/log")
+    logfiles.load_uploads(spark, folder, f"{root}/log")
+    # The loads that the report holds are noted last, so those that an interrupted run left out are found here, too.
+    loaded, reported = (versions.last_change(spark, f"{root}/{name}") for name in ("log", "reported"))
+    if loaded != reported:
+        _add_loads(spark, root, versions.read_rows(spark, f"{root}/log", "events", logfiles.EVENTS, after=reported))
+        versions.commit(spark, f"{root}/reported", loaded)
+    return versions.read_latest(spark, f"{root}/report", "days", REPORT, "month").drop("month")
+
+
+def _add_loads(spark: SparkSession, root: str, events: DataFrame) -> None:
+    """Count newly loaded events in the report and in the table of each day's users."""
     seen = versions.read_latest(spark, f"{root}/users", "seen", SEEN, "day")
-    # Loads that an interrupted run left out of the report are found here, too.
     path = new_work_dir(spark, "new-users")
     (events.select(F.col("event_day").alias("day"), "user").distinct()
      .join(seen.select("day", "user"), ["day", "user"], "left_anti").write.parquet(path))
     new = spark.read.schema(SEEN).parquet(path)
     days = [r[0] for r in new.select("day").distinct().collect()]
     if days:
-        around = F.broadcast(new.select(F.col("day").alias("since")).distinct())  # at most a row for each day there is
+        # With the days named in the filters, Spark opens only their folders.
+        touched = {day + timedelta(n) for day in days for n in range(SPANS[-1])}
+        near = touched | {day - timedelta(n) for day in days for n in range(SPANS[-1])}
         held = seen.unionByName(new)
-        near = held.join(around, F.abs(F.date_diff("day", "since")) < SPANS[-1], "left_semi")
-        touched = near.select("day").distinct().join(around, (F.col("day") >= F.col("since")) & (F.date_diff("day", "since") < SPANS[-1]), "left_semi")
-        report = _active_users(near).join(touched, "day")
+        report = _active_users(held.where(F.col("day").isin(near))).where(F.col("day").isin(touched))
         versions.merge_rows(report.withColumn("month", F.trunc("day", "month")), f"{root}/report", "days", ["day"],
                             [f"users_{span}_day{'s' * (span > 1)}" for span in SPANS], "month")
         # The users come last: until they are stored, a run that was stopped is repeated.
         change = versions.next_change(spark, f"{root}/users")
         versions.add_rows(held.where(F.col("day").isin(days)), f"{root}/users", "seen", change, "day")
         versions.commit(spark, f"{root}/users", change, [str(d) for d in days])
-    return versions.read_latest(spark, f"{root}/report", "days", REPORT, "month").drop("month")
