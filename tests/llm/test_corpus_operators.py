@@ -219,6 +219,18 @@ def test_near_vectors_equal_all_pairs(spark, monkeypatch):
     assert got["component"].tolist() == [*want, *range(len(vectors), len(rows))]
 
 
+def test_links_of_blocks_full_of_near_copies():
+    rng = np.random.default_rng(5)
+    at = np.concatenate([1 + rng.normal(size=(40, 8)) * 0.3, rng.normal(size=(20, 8))])[rng.permutation(60)]
+    at /= np.linalg.norm(at, axis=1, keepdims=True)
+    one, other = np.arange(0, 60, 2), np.arange(1, 60, 2)
+    for left, right in ((one, one), (one, other)):
+        near, close = embeddings.block_links(at, left, right, 0.9)
+        got = {(near[i], near[j]) for i, j in np.argwhere(close)}
+        pairs = {(i, j) for i in left for j in right if i != j and at[i] @ at[j] >= 0.9}
+        assert got == pairs | {(j, i) for i, j in pairs}
+
+
 def test_rule_statistics_by_hand():
     window = "a b c d e f g h"
     stats = dict(zip(quality.STATISTICS, quality.text_statistics(f"{window}\n{window}\n\n \nX* é|")))
